@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowmart import config
 from flowmart.operators import series
-from flowmart.operators.keys import number_distributed, preserve_keys
+from flowmart.operators.keys import number_rows, preserve_keys
 from flowmart.operators.upsert import changed_since, high_water_mark_filter, upsert_by_key
 from flowmart.plans import analytics, clean, mart, quality, reports
 from flowmart.plans.warehouse import Warehouse, default_root, full_refresh, incremental_refresh
@@ -244,7 +244,7 @@ def stable_station_keys_job(spark: SparkSession, folder: str, batch: int = DEFAU
     """Station keys that survive reloads: known names keep theirs, new names follow."""
     raw = _readings(spark, folder)
     before = clean.clean_stations(raw.where(F.col("load_batch") < batch)).select("station").distinct()
-    existing = number_distributed(before, ["station"], "station_id")
+    existing = number_rows(before, ["station"], "station_id")
     later = clean.clean_stations(raw.where(F.col("load_batch") >= batch)).select("station").distinct()
     members = before.unionByName(later).distinct()
     keyed = preserve_keys(members, existing, "station", "station_id")
@@ -421,7 +421,7 @@ def audit_station_activity_job(spark, folder):
     per = star.groupBy("station").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("n_rows")
     )
-    numbered = number_distributed(per, [F.col("first_date").asc_nulls_last(), F.col("station")], "position")
+    numbered = number_rows(per, [F.col("first_date").asc_nulls_last(), F.col("station")], "position")
     return numbered.select(F.col("position").cast("int"), "station", "first_date", "last_date", "n_rows")
 
 

@@ -10,6 +10,14 @@ from pyspark.sql.window import Window
 
 from flowmart.session import checkpoint_dir
 
+# Row counts up to which numbering in a single task is cheaper than the
+# distributed scheme; above it the work is spread over range partitions.
+SINGLE_TASK_ROWS = 2_000_000
+
+# Largest dimension (rows) that is broadcast into a join.  Dimension rows
+# here are about a hundred bytes, so this keeps broadcasts near 20 MB.
+BROADCAST_ROWS = 200_000
+
 
 def number_small(df: DataFrame, order, id_col: str) -> DataFrame:
     """Number rows 1..n in ``order`` in one task.
@@ -63,10 +71,35 @@ def preserve_keys(members: DataFrame, existing: DataFrame, natural_key: str, id_
     fresh = members.join(known, natural_key, "left_anti")
     top = existing.select(F.max(id_col)).scalar()
     if distributed:
-        numbered = number_distributed(fresh, [natural_key], id_col, offset=top)
+        numbered = number_rows(fresh, [natural_key], id_col, offset=top)
     else:
         numbered = fresh.withColumn(
             id_col,
             (F.coalesce(top, F.lit(0)) + F.row_number().over(Window.orderBy(natural_key))).cast("bigint"),
         )
     return matched.unionByName(numbered)
+
+
+def number_rows(df: DataFrame, order, id_col: str, offset: Column = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """Number rows 1..n (plus ``offset``) in ``order``, choosing the plan by size.
+
+    The input is persisted and counted; below ``single_task_rows`` one task
+    numbers it, above it :func:`number_distributed` spreads the work.
+    """
+    kept = df.persist()
+    if kept.count() > single_task_rows:
+        return number_distributed(kept, order, id_col, offset)
+    shift = F.lit(0) if offset is None else F.coalesce(offset, F.lit(0))
+    order = [F.col(c) if isinstance(c, str) else c for c in order]
+    return kept.withColumn(id_col, (F.row_number().over(Window.orderBy(*order)) + shift).cast("bigint"))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast join only after counting that ``df`` is small.
+
+    Larger tables are returned unhinted, so the join shuffles (and adaptive
+    execution splits skewed keys) instead of shipping a huge table to every
+    executor.
+    """
+    kept = df.persist()
+    return F.broadcast(kept) if kept.count() <= max_rows else kept

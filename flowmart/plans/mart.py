@@ -15,7 +15,7 @@ from flowmart import config
 from flowmart.functions.calendar import holiday_flag, weekend_flag
 from flowmart.functions.geometry import boundary_wkt
 from flowmart.functions.labels import hour_band, temperature_band, weather_description
-from flowmart.operators.keys import number_distributed, number_small
+from flowmart.operators.keys import broadcast_if_small, number_rows, number_small
 from flowmart.operators.spatial import nearest_by_distance, with_centre_distance, within_distance_join
 from flowmart.plans import clean
 
@@ -75,7 +75,7 @@ def build_dim_weather(weather: DataFrame) -> DataFrame:
 
 def build_dim_district(districts: DataFrame) -> DataFrame:
     """Every cleaned district, with or without counters, keyed in name order."""
-    keyed = number_distributed(districts, ["district"], "district_id")
+    keyed = number_rows(districts, ["district"], "district_id")
     return keyed.withColumn("boundary_wkt", boundary_wkt("boundary")).select(*DIM_DISTRICT_COLUMNS)
 
 
@@ -114,7 +114,7 @@ def nearest_district_per_station(candidates: DataFrame) -> DataFrame:
 
 def build_dim_station(nearest: DataFrame, dim_district: DataFrame) -> DataFrame:
     """One row per counter name with its chosen position and district key."""
-    keyed = number_distributed(nearest, ["station"], "station_id")
+    keyed = number_rows(nearest, ["station"], "station_id")
     with_key = keyed.join(dim_district.select("district", "district_id"), "district", "left")
     return with_key.select(*DIM_STATION_COLUMNS)
 
@@ -136,13 +136,13 @@ def star_from_readings(
     The weather join is on the exact timestamp and keeps readings without
     weather.
     """
-    stations = dim_station.join(F.broadcast(dim_district.select("district_id", "district")), "district_id", "left")
+    stations = dim_station.join(broadcast_if_small(dim_district.select("district_id", "district")), "district_id", "left")
     weather = dim_weather.withColumnRenamed("ts", "weather_ts")
     named = readings.where(F.col("station").isNotNull())
     return (
         named.join(F.broadcast(dim_date), "date")
         .join(F.broadcast(dim_hour), "hour")
-        .join(stations, "station")
+        .join(broadcast_if_small(stations), "station")
         .join(F.broadcast(weather), F.col("ts") == F.col("weather_ts"), "left")
         .drop("weather_ts")
     )
@@ -155,12 +155,12 @@ def fact_from_star(star: DataFrame) -> DataFrame:
 
 def star_from_mart(fact, dim_date, dim_hour, dim_station, dim_district, dim_weather) -> DataFrame:
     """The same star as :func:`star_from_readings`, from stored mart tables."""
-    stations = dim_station.join(F.broadcast(dim_district.select("district_id", "district")), "district_id", "left")
+    stations = dim_station.join(broadcast_if_small(dim_district.select("district_id", "district")), "district_id", "left")
     dates = dim_date.drop("year", "month") if "year" in fact.columns else dim_date
     return (
         fact.join(F.broadcast(dates), "date_id")
         .join(F.broadcast(dim_hour), "hour_id")
-        .join(stations, "station_id")
+        .join(broadcast_if_small(stations), "station_id")
         .join(F.broadcast(dim_weather.withColumnRenamed("ts", "weather_ts")), "weather_id", "left")
         .drop("weather_ts")
     )
@@ -181,7 +181,7 @@ class WarehouseBuild:
 
     @cached_property
     def readings(self) -> DataFrame:
-        return clean.clean_readings(self.raw_readings, self.start, self.end)
+        return clean.keep_latest_batch(self.parsed)
 
     @cached_property
     def _weather_and_conflicts(self):
@@ -201,13 +201,15 @@ class WarehouseBuild:
 
     @cached_property
     def districts(self) -> DataFrame:
-        return clean.clean_districts(self.raw_districts)
+        # Small (one row per district) and used by several joins: keep it.
+        return clean.clean_districts(self.raw_districts).persist()
 
     @cached_property
     def positions(self) -> DataFrame:
         # Distinct positions straight from the feed: partial aggregation
         # shrinks them map-side instead of shuffling every station-hour.
-        return clean.station_positions(self.raw_readings, self.start, self.end).select("station", "lat", "lon").distinct()
+        positions = clean.station_positions(self.raw_readings, self.start, self.end)
+        return positions.select("station", "lat", "lon").distinct().persist()
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -217,13 +219,22 @@ class WarehouseBuild:
     def nearest(self) -> DataFrame:
         return nearest_district_per_station(self.candidates)
 
+    @cached_property
+    def parsed(self) -> DataFrame:
+        return clean.parse_readings(self.raw_readings, self.start, self.end)
+
     @cached_property
     def dim_date(self) -> DataFrame:
-        return build_dim_date(self.readings, self.holidays)
+        # Replacing earlier deliveries keeps at least one row of every
+        # (ts, station), so the dates (and hours) of the cleaned readings are
+        # those of the parsed feed.  Reading them there lets partial
+        # aggregation shrink them map-side instead of waiting for the
+        # replacement shuffle.
+        return build_dim_date(self.parsed, self.holidays)
 
     @cached_property
     def dim_hour(self) -> DataFrame:
-        return build_dim_hour(self.readings)
+        return build_dim_hour(self.parsed)
 
     @cached_property
     def dim_weather(self) -> DataFrame:
