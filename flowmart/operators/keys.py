@@ -83,10 +83,13 @@ def preserve_keys(members: DataFrame, existing: DataFrame, natural_key: str, id_
 def number_rows(df: DataFrame, order, id_col: str, offset: Column = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Number rows 1..n (plus ``offset``) in ``order``, choosing the plan by size.
 
-    The input is persisted and counted; below ``single_task_rows`` one task
+    The input is checkpointed (to the shared checkpoint folder, so the count
+    and the numbering see the same rows even if its sources are rewritten
+    later in the run) and counted; below ``single_task_rows`` one task
     numbers it, above it :func:`number_distributed` spreads the work.
     """
-    kept = df.persist()
+    checkpoint_dir(df.sparkSession)
+    kept = df.checkpoint(eager=True)
     if kept.count() > single_task_rows:
         return number_distributed(kept, order, id_col, offset)
     shift = F.lit(0) if offset is None else F.coalesce(offset, F.lit(0))
@@ -99,7 +102,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
 
     Larger tables are returned unhinted, so the join shuffles (and adaptive
     execution splits skewed keys) instead of shipping a huge table to every
-    executor.
+    executor.  The table is checkpointed first, so it is computed once.
     """
-    kept = df.persist()
+    checkpoint_dir(df.sparkSession)
+    kept = df.checkpoint(eager=True)
     return F.broadcast(kept) if kept.count() <= max_rows else kept

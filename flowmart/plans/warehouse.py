@@ -246,18 +246,19 @@ def incremental_refresh(
     if warehouse.exists("ods", "readings"):
         parsed = high_water_mark_filter(parsed, warehouse.read("ods", "readings"), "ts")
     kept = stamp(_year_month(parsed)).checkpoint(eager=True)
+    positions = clean.station_positions(raw_batch, start, end).distinct()
+    new_stations = stamp(positions.join(kept.select("ts").distinct(), "ts", "left_semi"))
     if kept.limit(1).count() > 0:
         _merge_stamped(warehouse, "ods", "readings", kept, ["ts", "station"], ["year", "month"])
-        positions = clean.station_positions(raw_batch, start, end).distinct()
-        ts_kept = kept.select("ts").distinct()
-        new_stations = stamp(positions.join(ts_kept, "ts", "left_semi"))
         _merge_stamped(warehouse, "ods", "stations", new_stations, ["station", "lat", "lon", "ts"])
     weather, _ = clean.clean_weather(raw_weather)
     _merge_stamped(warehouse, "ods", "weather", stamp(weather), ["ts"])
     _merge_stamped(warehouse, "ods", "districts", stamp(clean.clean_districts(raw_districts)), ["district"])
 
-    readings = warehouse.read("ods", "readings")
-    stations = warehouse.read("ods", "stations")
+    # Until a batch keeps its first reading the tables are absent; the
+    # (empty) batch itself stands in for them.
+    readings = warehouse.read("ods", "readings") if warehouse.exists("ods", "readings") else kept
+    stations = warehouse.read("ods", "stations") if warehouse.exists("ods", "stations") else new_stations
     districts = warehouse.read("ods", "districts")
     weather = warehouse.read("ods", "weather")
 
@@ -287,7 +288,9 @@ def incremental_refresh(
     fact_delta = mart.fact_from_star(star)
     if warehouse.exists("mart", "fact_reading"):
         _merge_stamped(warehouse, "mart", "fact_reading", fact_delta, ["ts", "station_id"], ["year", "month"])
-    else:
+    elif not fact_delta.isEmpty():
+        # An empty partitioned table has no file to hold its schema, so the
+        # fact is first written by the first batch that has facts.
         warehouse.replace(fact_delta, "mart", "fact_reading", ["year", "month"])
     warehouse.record_run("fact_reading", run_ts)
 
