@@ -1,8 +1,14 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""Registry of reference SQL (DuckDB dialect) for the queries SQL can state.
 
-Each statement reads the raw tables as views named ``counter_readings``,
-``weather_hourly``, ``district_boundaries`` and ``weather_payloads`` and is
-independent of the Spark code; tests compare both results.
+The statements live beside the code they check; each reads the raw tables
+as views named ``counter_readings``, ``weather_hourly``,
+``district_boundaries`` and ``weather_payloads``.
 """
 
-ORACLE_SQL = {}
+from flowmart.plans.quality import EXACT_DUPLICATE_READINGS, WEATHER_DUPLICATE_HOURS, WEATHER_MISSING_HOURS
+
+ORACLE_SQL = {
+    "exact_duplicate_readings": EXACT_DUPLICATE_READINGS,
+    "weather_duplicate_hours": WEATHER_DUPLICATE_HOURS,
+    "weather_missing_hours": WEATHER_MISSING_HOURS,
+}

@@ -130,3 +130,58 @@ def weather_missing_hours(raw_weather: DataFrame, start=config.WINDOW_START, end
         .select("ts", F.lit(True).alias("null_measures"))
     )
     return missing.unionByName(empty)
+
+
+# Reference SQL (DuckDB, over the raw tables as views named after them) for
+# three of the checks above; tests compare them with the Spark results.
+
+# Landed reading rows delivered two or more times, identical in every column.
+EXACT_DUPLICATE_READINGS = """
+SELECT data, colonnina, direzione_centro, direzione_periferia, totale, geo_point_2d, load_batch,
+       count(*) AS n_copies
+FROM counter_readings
+GROUP BY ALL
+HAVING count(*) >= 2
+"""
+
+# Weather times delivered more than once; the clock really repeats only at
+# 02:00 on the last Sunday of October.
+WEATHER_DUPLICATE_HOURS = """
+WITH per_time AS (
+    SELECT time, count(*) AS n_rows,
+           count(DISTINCT (time, temperature_2m, apparent_temperature, weather_code)) AS n_distinct
+    FROM weather_hourly
+    GROUP BY time
+    HAVING count(*) >= 2
+)
+SELECT time, n_rows, n_distinct,
+       hour(time) = 2 AND minute(time) = 0 AND second(time) = 0
+       AND CAST(time AS DATE) = make_date(year(time), 10, 31)
+                                - CAST(dayofweek(make_date(year(time), 10, 31)) AS INTEGER)
+       AS is_clock_repeat
+FROM per_time
+"""
+
+# Clock hours of 2021-2025 without any weather row (the spring-forward hour,
+# 02:00 on the last Sunday of March, does not exist), plus hours whose rows
+# all lack both temperature and weather code.
+WEATHER_MISSING_HOURS = """
+WITH hours AS (
+    SELECT CAST(h AS TIMESTAMP) AS ts
+    FROM generate_series(TIMESTAMP '2021-01-01 00:00:00', TIMESTAMP '2025-12-31 23:00:00', INTERVAL 1 HOUR) AS t(h)
+),
+existing AS (
+    SELECT ts FROM hours
+    WHERE NOT (hour(ts) = 2
+               AND CAST(ts AS DATE) = make_date(year(ts), 3, 31)
+                                      - CAST(dayofweek(make_date(year(ts), 3, 31)) AS INTEGER))
+)
+SELECT ts, false AS null_measures
+FROM existing
+WHERE ts NOT IN (SELECT time FROM weather_hourly WHERE time IS NOT NULL)
+UNION ALL
+SELECT time AS ts, true AS null_measures
+FROM weather_hourly
+GROUP BY time
+HAVING bool_and(temperature_2m IS NULL AND weather_code IS NULL)
+"""
