@@ -18,6 +18,7 @@ from flowmart.functions.labels import hour_band, temperature_band, weather_descr
 from flowmart.operators.keys import broadcast_if_small, number_rows, number_small
 from flowmart.operators.spatial import nearest_by_distance, with_centre_distance, within_distance_join
 from flowmart.plans import clean
+from flowmart.session import checkpoint_dir
 
 DIM_DATE_COLUMNS = ["date_id", "date", "year", "month", "day", "is_weekend", "is_holiday"]
 DIM_HOUR_COLUMNS = ["hour_id", "hour", "hour_band"]
@@ -201,15 +202,18 @@ class WarehouseBuild:
 
     @cached_property
     def districts(self) -> DataFrame:
-        # Small (one row per district) and used by several joins: keep it.
-        return clean.clean_districts(self.raw_districts).persist()
+        # Small (one row per district) and used by several joins: computed
+        # once into the shared checkpoint folder.
+        checkpoint_dir(self.raw_districts.sparkSession)
+        return clean.clean_districts(self.raw_districts).checkpoint(eager=True)
 
     @cached_property
     def positions(self) -> DataFrame:
         # Distinct positions straight from the feed: partial aggregation
         # shrinks them map-side instead of shuffling every station-hour.
         positions = clean.station_positions(self.raw_readings, self.start, self.end)
-        return positions.select("station", "lat", "lon").distinct().persist()
+        checkpoint_dir(self.raw_readings.sparkSession)
+        return positions.select("station", "lat", "lon").distinct().checkpoint(eager=True)
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -224,17 +228,23 @@ class WarehouseBuild:
         return clean.parse_readings(self.raw_readings, self.start, self.end)
 
     @cached_property
-    def dim_date(self) -> DataFrame:
+    def slots(self) -> DataFrame:
         # Replacing earlier deliveries keeps at least one row of every
-        # (ts, station), so the dates (and hours) of the cleaned readings are
-        # those of the parsed feed.  Reading them there lets partial
-        # aggregation shrink them map-side instead of waiting for the
-        # replacement shuffle.
-        return build_dim_date(self.parsed, self.holidays)
+        # (ts, station), so the dates and hours of the cleaned readings are
+        # those of the parsed feed.  One pass over the feed's time column
+        # yields both, shrunk map-side by partial aggregation; the result is
+        # bounded by the window (days x 24) and checkpointed so the two
+        # dimensions do not scan the feed again.
+        checkpoint_dir(self.parsed.sparkSession)
+        return self.parsed.select("date", "hour").distinct().checkpoint(eager=True)
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return build_dim_date(self.slots, self.holidays)
 
     @cached_property
     def dim_hour(self) -> DataFrame:
-        return build_dim_hour(self.parsed)
+        return build_dim_hour(self.slots)
 
     @cached_property
     def dim_weather(self) -> DataFrame:
