@@ -131,7 +131,9 @@ def full_refresh(
     )
     warehouse.replace(b.weather_conflicts, "quarantine", "weather_conflicts")
     weather = warehouse.replace(clean.stamp_audit_columns(b.weather, run_ts), "ods", "weather")
-    stations = warehouse.replace(clean.stamp_audit_columns(b.stations, run_ts), "ods", "stations")
+    stations = warehouse.replace(
+        _year_month(clean.stamp_audit_columns(b.stations, run_ts), "ts"), "ods", "stations", ["year", "month"]
+    )
     districts = warehouse.replace(clean.stamp_audit_columns(b.districts, run_ts), "ods", "districts")
     for name, table in [("readings", readings), ("weather", weather), ("stations", stations), ("districts", districts)]:
         counts.append((name, table))
@@ -247,10 +249,13 @@ def incremental_refresh(
         parsed = high_water_mark_filter(parsed, warehouse.read("ods", "readings"), "ts")
     kept = stamp(_year_month(parsed)).checkpoint(eager=True)
     positions = clean.station_positions(raw_batch, start, end).distinct()
-    new_stations = stamp(positions.join(kept.select("ts").distinct(), "ts", "left_semi"))
+    # The station table holds one row per position and reading time, about
+    # as many as the readings, so it is stored by month like them and a fold
+    # rewrites only the months it touches.
+    new_stations = _year_month(stamp(positions.join(kept.select("ts").distinct(), "ts", "left_semi")), "ts")
     if kept.limit(1).count() > 0:
         _merge_stamped(warehouse, "ods", "readings", kept, ["ts", "station"], ["year", "month"])
-        _merge_stamped(warehouse, "ods", "stations", new_stations, ["station", "lat", "lon", "ts"])
+        _merge_stamped(warehouse, "ods", "stations", new_stations, ["station", "lat", "lon", "ts"], ["year", "month"])
     weather, _ = clean.clean_weather(raw_weather)
     _merge_stamped(warehouse, "ods", "weather", stamp(weather), ["ts"])
     _merge_stamped(warehouse, "ods", "districts", stamp(clean.clean_districts(raw_districts)), ["district"])
