@@ -5,9 +5,15 @@ as views named ``counter_readings``, ``weather_hourly``,
 ``district_boundaries`` and ``weather_payloads``.
 """
 
-from flowmart.plans.quality import EXACT_DUPLICATE_READINGS, WEATHER_DUPLICATE_HOURS, WEATHER_MISSING_HOURS
+from flowmart.plans.quality import (
+    AMBIGUOUS_CLOCK_READINGS,
+    EXACT_DUPLICATE_READINGS,
+    WEATHER_DUPLICATE_HOURS,
+    WEATHER_MISSING_HOURS,
+)
 
 ORACLE_SQL = {
+    "ambiguous_clock_readings": AMBIGUOUS_CLOCK_READINGS,
     "exact_duplicate_readings": EXACT_DUPLICATE_READINGS,
     "weather_duplicate_hours": WEATHER_DUPLICATE_HOURS,
     "weather_missing_hours": WEATHER_MISSING_HOURS,

@@ -133,7 +133,7 @@ def weather_missing_hours(raw_weather: DataFrame, start=config.WINDOW_START, end
 
 
 # Reference SQL (DuckDB, over the raw tables as views named after them) for
-# three of the checks above; tests compare them with the Spark results.
+# four of the checks above; tests compare them with the Spark results.
 
 # Landed reading rows delivered two or more times, identical in every column.
 EXACT_DUPLICATE_READINGS = """
@@ -185,3 +185,20 @@ FROM weather_hourly
 GROUP BY time
 HAVING bool_and(temperature_2m IS NULL AND weather_code IS NULL)
 """
+
+# Counter-hours of 2021-2025 delivered with two or more distinct UTC offsets
+# for one clock reading (named rows whose time text carries an offset).
+AMBIGUOUS_CLOCK_READINGS = """
+WITH parsed AS (
+    SELECT colonnina AS station,
+           try_cast(left(data, 19) AS TIMESTAMP) AS ts,
+           CASE WHEN length(data) > 19 THEN substring(data, 20, 6) END AS utc_offset
+    FROM counter_readings
+)
+SELECT station, ts, list_sort(list_distinct(list(utc_offset))) AS offsets, count(*) AS n_rows
+FROM parsed
+WHERE station IS NOT NULL AND utc_offset IS NOT NULL
+  AND ts >= TIMESTAMP '2021-01-01 00:00:00' AND ts < TIMESTAMP '2026-01-01 00:00:00'
+GROUP BY station, ts
+HAVING count(DISTINCT utc_offset) >= 2
+"""
