@@ -5,6 +5,7 @@ as views named ``counter_readings``, ``weather_hourly``,
 ``district_boundaries`` and ``weather_payloads``.
 """
 
+from flowmart.plans.clean import FLATTEN_WEATHER_PAYLOADS
 from flowmart.plans.quality import (
     AMBIGUOUS_CLOCK_READINGS,
     EXACT_DUPLICATE_READINGS,
@@ -15,6 +16,7 @@ from flowmart.plans.quality import (
 ORACLE_SQL = {
     "ambiguous_clock_readings": AMBIGUOUS_CLOCK_READINGS,
     "exact_duplicate_readings": EXACT_DUPLICATE_READINGS,
+    "flatten_weather_payloads": FLATTEN_WEATHER_PAYLOADS,
     "weather_duplicate_hours": WEATHER_DUPLICATE_HOURS,
     "weather_missing_hours": WEATHER_MISSING_HOURS,
 }

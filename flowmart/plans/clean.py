@@ -171,3 +171,27 @@ def flatten_weather_payloads(payloads: DataFrame):
         )
     )
     return hours, rejected
+
+
+# Reference SQL (DuckDB, over the raw tables as views named after them):
+# one row per array position of every weather response whose four hourly
+# arrays have equal length; tests compare it with the Spark result.
+FLATTEN_WEATHER_PAYLOADS = """
+WITH valid AS (
+    SELECT payload_id, latitude, longitude, hourly
+    FROM weather_payloads
+    WHERE len(hourly.time) = len(hourly.temperature_2m)
+      AND len(hourly.time) = len(hourly.apparent_temperature)
+      AND len(hourly.time) = len(hourly.weather_code)
+),
+positions AS (
+    SELECT payload_id, latitude, longitude, hourly, unnest(generate_series(1, len(hourly.time))) AS i
+    FROM valid
+)
+SELECT payload_id, latitude, longitude, CAST(i AS INTEGER) AS position,
+       try_strptime(hourly.time[i], '%Y-%m-%dT%H:%M') AS time,
+       hourly.temperature_2m[i] AS temperature_2m,
+       hourly.apparent_temperature[i] AS apparent_temperature,
+       hourly.weather_code[i] AS weather_code
+FROM positions
+"""

@@ -1,4 +1,4 @@
-"""Quality checks against their reference SQL run in DuckDB over the same files."""
+"""Queries against their reference SQL run in DuckDB over the same files."""
 
 import math
 import os
@@ -12,6 +12,7 @@ from flowmart.oracle import ORACLE_SQL
 JOBS = {
     "ambiguous_clock_readings": jobs.ambiguous_clock_readings_job,
     "exact_duplicate_readings": jobs.exact_duplicate_readings_job,
+    "flatten_weather_payloads": jobs.flatten_weather_payloads_job,
     "weather_duplicate_hours": jobs.weather_duplicate_hours_job,
     "weather_missing_hours": jobs.weather_missing_hours_job,
 }
