@@ -158,3 +158,30 @@ def anomaly_flags(readings: DataFrame, threshold: float = 5.0) -> DataFrame:
         F.col("score").cast("double"),
         flagged.alias("flagged"),
     )
+
+
+# Reference SQL (DuckDB, over the raw tables as views named after them) for
+# monthly completeness: named readings of 2021-2025 on the hour, distinct
+# hours per counter and month against the month's clock hours (one fewer in
+# March for the skipped spring hour).
+STATION_MONTHLY_COMPLETENESS = """
+WITH parsed AS (
+    SELECT colonnina AS station, try_cast(left(data, 19) AS TIMESTAMP) AS ts
+    FROM counter_readings
+),
+per_month AS (
+    SELECT station, CAST(date_trunc('month', ts) AS DATE) AS month_start, count(DISTINCT ts) AS n_hours
+    FROM parsed
+    WHERE station IS NOT NULL
+      AND ts >= TIMESTAMP '2021-01-01 00:00:00' AND ts < TIMESTAMP '2026-01-01 00:00:00'
+      AND minute(ts) = 0 AND second(ts) = 0
+    GROUP BY ALL
+),
+expected AS (
+    SELECT *, day(last_day(month_start)) * 24 - CASE WHEN month(month_start) = 3 THEN 1 ELSE 0 END AS expected_hours
+    FROM per_month
+)
+SELECT station, month_start, n_hours, CAST(expected_hours AS BIGINT) AS expected_hours,
+       n_hours / expected_hours * 100 AS completeness_pct
+FROM expected
+"""
