@@ -6,7 +6,7 @@ as views named ``counter_readings``, ``weather_hourly``,
 """
 
 from flowmart.operators.series import STATION_MONTHLY_COMPLETENESS
-from flowmart.plans.analytics import WEATHER_LOCATION_MONTHLY_CLIMATE
+from flowmart.plans.analytics import MOVED_STATIONS, WEATHER_LOCATION_MONTHLY_CLIMATE
 from flowmart.plans.clean import FLATTEN_WEATHER_PAYLOADS
 from flowmart.plans.quality import (
     AMBIGUOUS_CLOCK_READINGS,
@@ -21,6 +21,7 @@ ORACLE_SQL = {
     "flatten_weather_payloads": FLATTEN_WEATHER_PAYLOADS,
     "weather_duplicate_hours": WEATHER_DUPLICATE_HOURS,
     "weather_missing_hours": WEATHER_MISSING_HOURS,
+    "moved_stations": MOVED_STATIONS,
     "station_monthly_completeness": STATION_MONTHLY_COMPLETENESS,
     "weather_location_monthly_climate": WEATHER_LOCATION_MONTHLY_CLIMATE,
 }
