@@ -14,6 +14,7 @@ from flowmart.plans.quality import (
     WEATHER_DUPLICATE_HOURS,
     WEATHER_MISSING_HOURS,
 )
+from flowmart.plans.reports import DIRECTION_BALANCE, MONTHLY_SEASONALITY, MONTHLY_TREND
 
 ORACLE_SQL = {
     "ambiguous_clock_readings": AMBIGUOUS_CLOCK_READINGS,
@@ -22,6 +23,9 @@ ORACLE_SQL = {
     "weather_duplicate_hours": WEATHER_DUPLICATE_HOURS,
     "weather_missing_hours": WEATHER_MISSING_HOURS,
     "moved_stations": MOVED_STATIONS,
+    "report_monthly_seasonality": MONTHLY_SEASONALITY,
+    "report_monthly_trend": MONTHLY_TREND,
+    "direction_balance": DIRECTION_BALANCE,
     "station_monthly_completeness": STATION_MONTHLY_COMPLETENESS,
     "weather_location_monthly_climate": WEATHER_LOCATION_MONTHLY_CLIMATE,
 }

@@ -360,3 +360,42 @@ def readings_without_weather(star: DataFrame) -> DataFrame:
     return star.where(F.col("weather_id").isNull()).groupBy("year", reason.alias("reason")).agg(
         F.count(F.lit(1)).alias("n_rows")
     )
+
+
+# Reference SQL (DuckDB, over the raw tables as views named after them) for
+# three sheets over the fact rows: named readings of 2021-2025, keeping for
+# each (clock time, counter) only the rows of the latest arrival batch.
+_FACT_ROWS_SQL = """
+WITH parsed AS (
+    SELECT try_cast(left(data, 19) AS TIMESTAMP) AS ts, colonnina AS station,
+           direzione_centro AS inbound, direzione_periferia AS outbound, totale AS total, load_batch
+    FROM counter_readings
+),
+facts AS (
+    SELECT *
+    FROM parsed
+    WHERE station IS NOT NULL
+      AND ts >= TIMESTAMP '2021-01-01 00:00:00' AND ts < TIMESTAMP '2026-01-01 00:00:00'
+    QUALIFY load_batch = max(load_batch) OVER (PARTITION BY ts, station)
+)
+"""
+
+MONTHLY_SEASONALITY = _FACT_ROWS_SQL + """
+SELECT CAST(month(ts) AS INTEGER) AS month, sum(total) AS sum_total
+FROM facts
+GROUP BY 1
+"""
+
+MONTHLY_TREND = _FACT_ROWS_SQL + """
+SELECT CAST(date_trunc('month', ts) AS DATE) AS month_start, sum(total) AS sum_total
+FROM facts
+GROUP BY 1
+"""
+
+DIRECTION_BALANCE = _FACT_ROWS_SQL + """
+SELECT sum(inbound) AS sum_inbound, sum(outbound) AS sum_outbound,
+       CASE WHEN sum(inbound) > sum(outbound) THEN 'centre'
+            WHEN sum(outbound) > sum(inbound) THEN 'outskirts'
+            ELSE 'equal' END AS dominant
+FROM facts
+"""
