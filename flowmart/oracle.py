@@ -14,7 +14,7 @@ from flowmart.plans.quality import (
     WEATHER_DUPLICATE_HOURS,
     WEATHER_MISSING_HOURS,
 )
-from flowmart.plans.reports import DIRECTION_BALANCE, MONTHLY_SEASONALITY, MONTHLY_TREND
+from flowmart.plans.reports import DIRECTION_BALANCE, MONTHLY_SEASONALITY, MONTHLY_TREND, PEAK_HOURS, WEEKEND_AVERAGE
 
 ORACLE_SQL = {
     "ambiguous_clock_readings": AMBIGUOUS_CLOCK_READINGS,
@@ -26,6 +26,8 @@ ORACLE_SQL = {
     "report_monthly_seasonality": MONTHLY_SEASONALITY,
     "report_monthly_trend": MONTHLY_TREND,
     "direction_balance": DIRECTION_BALANCE,
+    "peak_hours": PEAK_HOURS,
+    "weekend_average": WEEKEND_AVERAGE,
     "station_monthly_completeness": STATION_MONTHLY_COMPLETENESS,
     "weather_location_monthly_climate": WEATHER_LOCATION_MONTHLY_CLIMATE,
 }

@@ -363,7 +363,7 @@ def readings_without_weather(star: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB, over the raw tables as views named after them) for
-# three sheets over the fact rows: named readings of 2021-2025, keeping for
+# sheets over the fact rows: named readings of 2021-2025, keeping for
 # each (clock time, counter) only the rows of the latest arrival batch.
 _FACT_ROWS_SQL = """
 WITH parsed AS (
@@ -399,3 +399,17 @@ SELECT sum(inbound) AS sum_inbound, sum(outbound) AS sum_outbound,
             ELSE 'equal' END AS dominant
 FROM facts
 """
+
+PEAK_HOURS = _FACT_ROWS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY sum(total) DESC NULLS LAST, hour(ts)) AS INTEGER) AS position,
+       CAST(hour(ts) AS INTEGER) AS hour, sum(total) AS sum_total
+FROM facts
+GROUP BY hour(ts)
+QUALIFY position <= 6
+"""
+
+WEEKEND_AVERAGE = _FACT_ROWS_SQL + """
+SELECT CAST(avg(total) AS DOUBLE) AS avg_total, count(*) AS n_rows
+FROM facts
+WHERE isodow(ts) IN (6, 7)
+"""
