@@ -14,7 +14,14 @@ from flowmart.plans.quality import (
     WEATHER_DUPLICATE_HOURS,
     WEATHER_MISSING_HOURS,
 )
-from flowmart.plans.reports import DIRECTION_BALANCE, MONTHLY_SEASONALITY, MONTHLY_TREND, PEAK_HOURS, WEEKEND_AVERAGE
+from flowmart.plans.reports import (
+    DIRECTION_BALANCE,
+    MONTHLY_SEASONALITY,
+    MONTHLY_TREND,
+    PEAK_HOURS,
+    WEEKEND_AVERAGE,
+    YEARLY_TREND,
+)
 
 ORACLE_SQL = {
     "ambiguous_clock_readings": AMBIGUOUS_CLOCK_READINGS,
@@ -28,6 +35,7 @@ ORACLE_SQL = {
     "direction_balance": DIRECTION_BALANCE,
     "peak_hours": PEAK_HOURS,
     "weekend_average": WEEKEND_AVERAGE,
+    "yearly_trend": YEARLY_TREND,
     "station_monthly_completeness": STATION_MONTHLY_COMPLETENESS,
     "weather_location_monthly_climate": WEATHER_LOCATION_MONTHLY_CLIMATE,
 }

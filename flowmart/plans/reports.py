@@ -413,3 +413,16 @@ SELECT CAST(avg(total) AS DOUBLE) AS avg_total, count(*) AS n_rows
 FROM facts
 WHERE isodow(ts) IN (6, 7)
 """
+
+YEARLY_TREND = _FACT_ROWS_SQL + """,
+per_year AS (
+    SELECT CAST(year(ts) AS INTEGER) AS year, sum(total) AS sum_total, avg(total) AS avg_total,
+           count(DISTINCT station) AS n_stations
+    FROM facts
+    GROUP BY 1
+)
+SELECT y.year, y.sum_total, CAST(y.avg_total AS DOUBLE) AS avg_total, y.n_stations,
+       CASE WHEN p.avg_total <> 0 THEN (y.avg_total - p.avg_total) / p.avg_total * 100 END AS yoy_pct
+FROM per_year AS y
+LEFT JOIN per_year AS p ON p.year = y.year - 1
+"""
