@@ -185,3 +185,31 @@ SELECT station, month_start, n_hours, CAST(expected_hours AS BIGINT) AS expected
        n_hours / expected_hours * 100 AS completeness_pct
 FROM expected
 """
+
+
+# Reference SQL (DuckDB) for the trailing seven-day totals: cleaned named
+# readings of 2021-2025 (latest arrival batch per clock time and counter),
+# daily sums per counter, and a seven-calendar-day range window.
+ROLLING_7DAY_STATION_TOTALS = """
+WITH parsed AS (
+    SELECT try_cast(left(data, 19) AS TIMESTAMP) AS ts, colonnina AS station, totale AS total, load_batch
+    FROM counter_readings
+),
+cleaned AS (
+    SELECT *
+    FROM parsed
+    WHERE station IS NOT NULL
+      AND ts >= TIMESTAMP '2021-01-01 00:00:00' AND ts < TIMESTAMP '2026-01-01 00:00:00'
+    QUALIFY load_batch = max(load_batch) OVER (PARTITION BY ts, station)
+),
+daily AS (
+    SELECT station, CAST(ts AS DATE) AS date, coalesce(sum(total), 0) AS daily_total
+    FROM cleaned
+    GROUP BY 1, 2
+)
+SELECT station, date, daily_total,
+       sum(daily_total) OVER w AS rolling_7d,
+       CAST(count(*) OVER w AS INTEGER) AS n_days
+FROM daily
+WINDOW w AS (PARTITION BY station ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""

@@ -5,7 +5,7 @@ as views named ``counter_readings``, ``weather_hourly``,
 ``district_boundaries`` and ``weather_payloads``.
 """
 
-from flowmart.operators.series import STATION_MONTHLY_COMPLETENESS
+from flowmart.operators.series import ROLLING_7DAY_STATION_TOTALS, STATION_MONTHLY_COMPLETENESS
 from flowmart.plans.analytics import MOVED_STATIONS, WEATHER_LOCATION_MONTHLY_CLIMATE
 from flowmart.plans.clean import FLATTEN_WEATHER_PAYLOADS
 from flowmart.plans.quality import (
@@ -36,6 +36,7 @@ ORACLE_SQL = {
     "peak_hours": PEAK_HOURS,
     "weekend_average": WEEKEND_AVERAGE,
     "yearly_trend": YEARLY_TREND,
+    "rolling_7day_station_totals": ROLLING_7DAY_STATION_TOTALS,
     "station_monthly_completeness": STATION_MONTHLY_COMPLETENESS,
     "weather_location_monthly_climate": WEATHER_LOCATION_MONTHLY_CLIMATE,
 }
