@@ -8,6 +8,7 @@ sequence as one item, to fewer and fewer tasks for further best-fit rounds.
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,11 @@ from flowmart.llm.storage import stored
 
 CAPACITY = 2048
 END_OF_DOCUMENT = b"\0\0\0\0"
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 300_000
+
+#: Byte-level vocabularies write each byte as one visible character: itself, or the next from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_SYMBOLS = {byte: 256 + k for k, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
 
 
 class WordEncoder:
@@ -35,32 +40,42 @@ class WordEncoder:
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        get, found, fresh = self.known.get, [], set()
-        for text in texts:
-            first, *rest = text.split(" ")
-            ids = list(map(get, rest))
-            if None in ids:
-                fresh.update(word for word, known in zip(rest, ids) if known is None)
-                ids = None
-            found.append((first, rest, ids))
-        splittable = [word for word in fresh if word and not word[0].isspace() and not word[-1].isspace()]
-        new = dict(zip(splittable, self._ids([" " + word for word in splittable])))
-        heads = self._ids([first for first, _, _ in found])
-        out = []
-        for text, head, (first, rest, ids) in zip(texts, heads, found):
-            if ids is None:
-                ids = [get(word) or new.get(word) for word in rest]
-            if None in ids or first[-1:].isspace():
+        split = [text.split(" ") for text in texts]
+        heads = self._ids([words.pop(0) for words in split])
+        self._learn(set().union(*split).difference(self.known))
+        known, out = self.known, []
+        for text, head, words in zip(texts, heads, split):
+            try:
+                if text[: text.find(" ")][-1:].isspace() and words:
+                    raise KeyError
+                out.append(head + b"".join(map(known.__getitem__, words)))
+            except KeyError:
                 out.append(self._ids([text])[0])
-            else:
-                out.append(head + b"".join(ids))
-        if len(self.known) < REMEMBERED_WORDS:
-            self.known.update(new)
+        if len(known) > 1.5 * REMEMBERED_WORDS:
+            self.known = dict(islice(known.items(), REMEMBERED_WORDS))
         return out
 
+    def _learn(self, words: set[str]) -> None:
+        """Encodes words without white space at an end; a last mark after a letter or digit is always apart."""
+        words = [word for word in words if word and not word[0].isspace() and not word[-1].isspace()]
+        marked = {word for word in words if len(word) > 1 and word[-1] in ".,;:!?" and word[-2].isalnum()}
+        plain = list({word[:-1] if word in marked else word for word in words}.difference(self.known))
+        letters = [word for word in plain if word.isalpha()]
+        self.known.update(zip(letters, map(self._letter_ids, letters)))
+        mixed = [word for word in plain if not word.isalpha()]
+        self.known.update(zip(mixed, self._ids([" " + word for word in mixed])))
+        marks = dict(zip(".,;:!?", self._ids(list(".,;:!?"))))
+        self.known.update((word, self.known[word[:-1]] + marks[word[-1]]) for word in marked)
+
+    def _letter_ids(self, word: str) -> bytes:
+        """Ids of a space and a word of letters only, which the vocabulary never splits before merging."""
+        symbols = (" " + word).encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        return array("I", [token.id for token in self.model.tokenize(symbols)]).tobytes()
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
