@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every piece with its sequence and its place there."""
-    return packing.pack(packing.token_pieces(docs, vocabulary_file()))
+    """The sequence of every piece of text and its place there."""
+    return packing.packed_documents(docs, vocabulary_file())
 
 
 STAGES = [

@@ -19,8 +19,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every piece of every document in training sequences of 2048 tokens."""
-    pieces = packing.token_pieces(_table(spark, folder, "documents"), vocabulary_file())
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return packing.packed_documents(_table(spark, folder, "documents"), vocabulary_file())
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -218,3 +218,15 @@ def _gathered(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFra
             yield whole[~same].reset_index(drop=True) if held else whole
     if held:
         yield pd.concat(held, ignore_index=True)
+
+
+def packed_documents(documents: DataFrame, vocabulary_file: str, capacity: int = CAPACITY) -> DataFrame:
+    """The place of every piece of ``documents`` (doc_id, text) in training sequences.
+
+    Tokens are counted and checksummed here and not moved; ``token_pieces`` gives the same
+    pieces with their ids.
+
+    Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset.
+    """
+    pieces = token_pieces(documents, vocabulary_file, capacity)
+    return pack(stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces"), capacity)
