@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Returns (node, component), one row per node.
     """
-    edges = edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    edges = stored(edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct(), "edges")
     nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
     links = stored(_downward(edges), "links")
     before = None

@@ -127,13 +127,11 @@ def similarity_classes(
     sets = stored(sets.select("digest", "first", "first.row_key", "copies"), "sets")
 
     length = prefix_length(threshold, recall)
-    one_each = signed.join(sets.select("digest", "row_key"), ["digest", "row_key"], "left_semi").select("digest", "trees")
-    prefixes = one_each.select("digest", F.posexplode("trees").alias("tree", "label")).select(
-        "digest", "tree", F.expr(f"substring(label, 1, {4 * length})").alias("prefix")
-    )
-    nodes = prefixes.groupBy("tree", "prefix").agg(F.min("digest").alias("b"), F.max("digest").alias("other"))
-    nodes = nodes.where("b <> other").drop("other")
-    proposed = prefixes.join(nodes, ["tree", "prefix"]).select(F.col("digest").alias("a"), "b").distinct()
+    label = F.expr(f"substring(label, 1, {4 * length})")
+    places = signed.select(F.xxhash64("digest").alias("place"), F.posexplode("trees").alias("tree", "label"))
+    places = places.select(F.xxhash64("tree", label).alias("node"), "place")
+    nodes = places.groupBy("node").agg(F.min("place").alias("b"), F.max("place").alias("other")).where("b <> other")
+    proposed = places.join(nodes.select("node", "b"), "node").select(F.col("place").alias("a"), "b")
     groups = stored(connected_components(proposed), "groups")
 
     links = _compare(keyed, sets, groups, threshold, words, block_sets, block_bytes)
@@ -161,8 +159,8 @@ def _compare(keyed, sets, groups, threshold, words, block_sets, block_bytes) ->
 
     ``linked`` is the least set of the same block pair that links connect the set to.
     """
-    members = groups.join(sets, groups.node == sets.digest).select("row_key", "digest", "component", "copies")
-    texts = keyed.join(stored(members, "members"), "row_key")
+    members = groups.join(sets, groups.node == F.xxhash64(sets.digest)).select("row_key", "digest", "component", "copies")
+    texts = keyed.join(members.hint("merge"), "row_key")
     found = texts.select("digest", "component", "copies", _set_bytes(F.col("text"), words).alias("grams"))
     found = stored(found.dropDuplicates(["digest"]), "grams")
     sizes = found.groupBy("component").agg(F.count("*").alias("n"), F.sum(F.length("grams")).alias("bytes"))
