@@ -29,7 +29,7 @@ _CLASS[ord("a") : ord("z") + 1] = np.arange(1, 27)
 _CLASS[ord("A") : ord("Z") + 1] = np.arange(27, 53)
 _CLASS[ord("0") : ord("9") + 1] = np.arange(53, 63)
 STATES = 64
-PRIOR = 20.0
+PRIOR = 500.0
 
 
 def strings_in(text: str) -> list[tuple[int, int, int, str]]:
@@ -112,14 +112,16 @@ def find_secrets(documents: DataFrame, least_ratio: float = 12.0) -> DataFrame:
     """Secrets in each document (doc_id, text), each whole text read once.
 
     ``least_ratio`` is the log-likelihood ratio from which a string of 16 or more
-    letters, digits and ``+/_=-`` outside all pattern matches counts as random.
+    letters, digits and ``+/_=-`` outside all pattern matches counts as random.  The models are trained on the strings
+    found here, each counted once: values of pattern matches as random, all others as
+    ordinary, of which a few unknown secrets are too rare to matter.
 
     Returns doc_id and secrets, an array of (kind, start, end, value) by start and kind;
     kind is the place in ``KINDS``, ends are exclusive and count characters.
     """
     found = stored(documents.select("doc_id", candidate_strings(F.col("text")).alias("spans")), "strings")
     each = found.select(F.explode("spans").alias("s"))
-    model = fit(each.select("s.value", (F.col("s.kind") < 3).cast("int").alias("label")))
+    model = fit(each.select("s.value", (F.col("s.kind") < 3).cast("int").alias("label")).distinct())
 
     @F.arrow_udf("array<boolean>")
     def random(values: pa.Array) -> pa.Array:
