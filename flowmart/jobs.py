@@ -345,29 +345,43 @@ def weather_location_monthly_climate_job(spark, folder):
 # Star reports -------------------------------------------------------------
 
 
-def _star_job(fn):
+def _whole_star(build: mart.WarehouseBuild) -> DataFrame:
+    return build.star
+
+
+def _report_year_star(build: mart.WarehouseBuild) -> DataFrame:
+    return build.star_of_year(config.REPORT_YEAR)
+
+
+def _calendar_star(build: mart.WarehouseBuild) -> DataFrame:
+    return build.calendar_star
+
+
+def _star_job(fn, star=_whole_star):
+    """A job for ``fn`` over as much of the star as it needs."""
+
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(_build(spark, folder).star)
+        return fn(star(_build(spark, folder)))
 
     job.__name__ = fn.__name__ + "_job"
     job.__doc__ = fn.__doc__
     return job
 
 
-report_rush_hour_directions_job = _star_job(reports.rush_hour_directions)
-report_district_directions_job = _star_job(reports.district_directions)
-report_station_traffic_map_job = _star_job(reports.station_traffic_map)
+report_rush_hour_directions_job = _star_job(reports.rush_hour_directions, _report_year_star)
+report_district_directions_job = _star_job(reports.district_directions, _report_year_star)
+report_station_traffic_map_job = _star_job(reports.station_traffic_map, _report_year_star)
 report_hourly_profile_job = _star_job(reports.hourly_profile)
 report_traffic_by_precipitation_job = _star_job(reports.traffic_by_precipitation)
-report_monthly_seasonality_job = _star_job(reports.monthly_seasonality)
-report_monthly_trend_job = _star_job(reports.monthly_trend)
-report_traffic_by_day_type_job = _star_job(reports.traffic_by_day_type)
+report_monthly_seasonality_job = _star_job(reports.monthly_seasonality, _calendar_star)
+report_monthly_trend_job = _star_job(reports.monthly_trend, _calendar_star)
+report_traffic_by_day_type_job = _star_job(reports.traffic_by_day_type, _report_year_star)
 report_traffic_by_temperature_job = _star_job(reports.traffic_by_temperature)
 top_districts_job = _star_job(reports.top_districts)
 cold_or_rain_average_job = _star_job(reports.cold_or_rain_average)
-direction_balance_job = _star_job(reports.direction_balance)
-peak_hours_job = _star_job(reports.peak_hours)
-weekend_average_job = _star_job(reports.weekend_average)
+direction_balance_job = _star_job(reports.direction_balance, _calendar_star)
+peak_hours_job = _star_job(reports.peak_hours, _calendar_star)
+weekend_average_job = _star_job(reports.weekend_average, _calendar_star)
 yearly_trend_job = _star_job(reports.yearly_trend)
 district_weekend_shift_job = _star_job(reports.district_weekend_shift)
 district_share_by_year_job = _star_job(reports.district_share_by_year)

@@ -264,6 +264,26 @@ class WarehouseBuild:
             self.readings, self.dim_date, self.dim_hour, self.dim_station, self.dim_district, self.dim_weather
         )
 
+    def star_of_year(self, year: int) -> DataFrame:
+        """The star of one year: other years are left out before earlier deliveries are replaced."""
+        readings = clean.keep_latest_batch(self.parsed.where(F.year("ts") == year))
+        return star_from_readings(
+            readings, self.dim_date, self.dim_hour, self.dim_station, self.dim_district, self.dim_weather
+        )
+
+    @cached_property
+    def calendar_star(self) -> DataFrame:
+        """Each named cleaned reading with its calendar attributes alone, which need no join."""
+        named = self.readings.where(F.col("station").isNotNull())
+        return named.withColumns(
+            {
+                "year": F.year("date"),
+                "month": F.month("date"),
+                "is_weekend": weekend_flag("date"),
+                "is_holiday": holiday_flag("date", self.holidays),
+            }
+        )
+
     @cached_property
     def fact(self) -> DataFrame:
         return fact_from_star(self.star)

@@ -162,9 +162,10 @@ def weekend_average(star: DataFrame) -> DataFrame:
 
 
 def _with_yoy(per_year: DataFrame, keys) -> DataFrame:
-    # Join each group-year to the same group's previous calendar year.
-    prev = per_year.select(*keys, (F.col("year") + 1).alias("year"), F.col("avg_total").alias("_prev"))
-    joined = per_year.join(prev, list(keys) + ["year"], "left")
+    # The group's previous row counts only if it is of the previous calendar year.
+    by_year = Window.partitionBy(*keys).orderBy("year")
+    adjoins = F.lag("year").over(by_year) == F.col("year") - 1
+    joined = per_year.withColumn("_prev", F.when(adjoins, F.lag("avg_total").over(by_year)))
     yoy = F.when(F.col("_prev") != 0, (F.col("avg_total") - F.col("_prev")) / F.col("_prev") * 100)
     return joined.withColumn("yoy_pct", yoy.cast("double")).drop("_prev")
 
@@ -204,23 +205,17 @@ def densest_district(star: DataFrame, dim_district: DataFrame, k: int = 1) -> Da
     return top.select("position", "district", "sum_total", "area", "density")
 
 
-def busiest_district(star: DataFrame):
-    """Scalar column: the district with the most fact rows, ties by name."""
-    counts = star.where(F.col("district").isNotNull()).groupBy("district").agg(F.count(F.lit(1)).alias("n"))
-    return counts.orderBy(F.desc("n"), F.asc("district")).limit(1).select("district").scalar()
-
-
 def district_weekend_shift(star: DataFrame, district=None) -> DataFrame:
-    """Weekend against weekday average in one district (default: the busiest)."""
-    name = F.lit(district) if district is not None else busiest_district(star)
-    kept = star.where(F.col("district") == name)
-    avgs = kept.agg(
+    """Weekend against weekday average in one district (default: the one with the most facts, ties by name)."""
+    named = star.where(F.col("district").isNotNull() if district is None else F.col("district") == district)
+    per_district = named.groupBy("district").agg(
+        F.count(F.lit(1)).alias("n"),
         F.avg(F.when(F.col("is_weekend") == 0, F.col("total"))).alias("weekday_avg"),
         F.avg(F.when(F.col("is_weekend") == 1, F.col("total"))).alias("weekend_avg"),
     )
     change = F.when(F.col("weekday_avg") != 0, (F.col("weekend_avg") - F.col("weekday_avg")) / F.col("weekday_avg") * 100)
-    return avgs.select(
-        name.alias("district"),
+    return per_district.orderBy(F.desc("n"), F.asc("district")).limit(1).select(
+        "district",
         F.col("weekday_avg").cast("double"),
         F.col("weekend_avg").cast("double"),
         change.cast("double").alias("change_pct"),

@@ -170,12 +170,15 @@ def stored_star(warehouse: Warehouse) -> DataFrame:
 # Incremental refresh -------------------------------------------------------
 
 
-def _merge_stamped(warehouse: Warehouse, layer: str, name: str, delta: DataFrame, keys, partition_by=None) -> DataFrame:
+def _merge_stamped(
+    warehouse: Warehouse, layer: str, name: str, delta: DataFrame, keys, partition_by=None, load_batch=None
+) -> DataFrame:
     """Upsert ``delta`` into a stored table by key and return the stored result.
 
     Without partitions the table is small (weather, districts, dimensions)
     and is rewritten whole from a checkpoint of the merge.  With partitions
-    only the partitions the delta touches are read, merged and rewritten.
+    only the partitions the delta touches are merged and rewritten.  Rows of
+    ``load_batch``, left by an interrupted run, make way for the delta.
     """
     if not warehouse.exists(layer, name):
         return warehouse.replace(delta, layer, name, partition_by)
@@ -183,6 +186,8 @@ def _merge_stamped(warehouse: Warehouse, layer: str, name: str, delta: DataFrame
     if partition_by:
         touched = delta.select(*partition_by).distinct()
         current = current.join(F.broadcast(touched), list(partition_by), "left_semi")
+    if load_batch is not None:
+        current = current.where(F.col("load_batch") != load_batch)
     merged = upsert_by_key(current, delta.select(*current.columns), keys).checkpoint(eager=True)
     if partition_by:
         warehouse.overwrite_partitions(merged, layer, name, partition_by)
@@ -246,7 +251,9 @@ def incremental_refresh(
     # Cleaned layer.
     parsed = clean.parse_readings(raw_batch, start, end)
     if warehouse.exists("ods", "readings"):
-        parsed = high_water_mark_filter(parsed, warehouse.read("ods", "readings"), "ts")
+        # Rows that an interrupted fold of this batch has stored do not count.
+        earlier = warehouse.read("ods", "readings").where(F.col("load_batch") != load_batch)
+        parsed = high_water_mark_filter(parsed, earlier, "ts")
     kept = stamp(_year_month(parsed)).checkpoint(eager=True)
     positions = clean.station_positions(raw_batch, start, end).distinct()
     # The station table holds one row per position and reading time, about
@@ -254,7 +261,7 @@ def incremental_refresh(
     # rewrites only the months it touches.
     new_stations = _year_month(stamp(positions.join(kept.select("ts").distinct(), "ts", "left_semi")), "ts")
     if kept.limit(1).count() > 0:
-        _merge_stamped(warehouse, "ods", "readings", kept, ["ts", "station"], ["year", "month"])
+        _merge_stamped(warehouse, "ods", "readings", kept, ["ts", "station"], ["year", "month"], load_batch)
         _merge_stamped(warehouse, "ods", "stations", new_stations, ["station", "lat", "lon", "ts"], ["year", "month"])
     weather, _ = clean.clean_weather(raw_weather)
     _merge_stamped(warehouse, "ods", "weather", stamp(weather), ["ts"])

@@ -111,9 +111,21 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, **opti
     raise ValueError("unknown format " + fmt)
 
 
-def read_counter_readings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Counter export: one row per delivered reading, exactly as delivered."""
-    return _read(spark, path, COUNTER_READINGS_SCHEMA, fmt)
+def read_counter_readings(spark: SparkSession, path: str, fmt: str = "parquet", load_batch: int = None) -> DataFrame:
+    """Counter export: one row per delivered reading, exactly as delivered.
+
+    Text exports are matched by column name, in any order; they carry no arrival
+    batch, so ``load_batch`` gives it.
+    """
+    if fmt not in ("csv", "tsv"):
+        return _read(spark, path, COUNTER_READINGS_SCHEMA, fmt)
+    rows = spark.read.option("header", True).option("sep", "\t" if fmt == "tsv" else ",").csv(path)
+    if load_batch is not None:
+        rows = rows.withColumn("load_batch", F.lit(load_batch))
+    missing = [f.name for f in COUNTER_READINGS_SCHEMA.fields if f.name not in rows.columns]
+    if missing:
+        raise MissingColumnError("{0} lacks declared columns {1}".format(path, missing))
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in COUNTER_READINGS_SCHEMA.fields])
 
 
 def read_weather_hourly(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+import pytest
+
 from flowmart import jobs
+from flowmart.plans import warehouse
 from flowmart.sources.raw import RawTables
 
 T = dt.datetime
@@ -48,3 +51,25 @@ def test_folds_keep_only_strictly_newer_rows_and_replace_by_key(spark, small_fol
 
     got = jobs.incremental_refresh_warehouse_job(spark, folder)
     assert sorted((tuple(r) for r in got.collect()), key=repr) == expected
+
+
+def test_a_fold_interrupted_after_the_readings_keeps_them_when_retried(spark, small_folder, tmp_path, monkeypatch):
+    raw = RawTables(small_folder)
+    schema = "data string, colonnina string, direzione_centro bigint, direzione_periferia bigint, totale bigint, geo_point_2d string, load_batch int"
+    # Made-up readings, one of them without a counter name.
+    rows = [(_text(T(2024, 1, 1, h)), s, 1, 1, 2, "44.49, 11.34", 1) for h, s in ((0, "a"), (1, "b"), (1, None))]
+    batch = spark.createDataFrame(rows, schema)
+    store = warehouse.Warehouse(spark, str(tmp_path / "warehouse"))
+    spark.sparkContext.setCheckpointDir(str(tmp_path / "checkpoints"))
+    fold = lambda at: warehouse.incremental_refresh(store, batch, raw.weather(spark), raw.districts(spark), 1, at)
+
+    def stop(*args, **kwargs):
+        raise InterruptedError
+
+    with monkeypatch.context() as broken:
+        broken.setattr(warehouse.clean, "clean_weather", stop)
+        with pytest.raises(InterruptedError):
+            fold(T(2026, 1, 1))
+    assert fold(T(2026, 1, 2))
+    assert store.read("ods", "readings").count() == 3
+    assert store.read("mart", "fact_reading").count() == 2
