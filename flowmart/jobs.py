@@ -48,7 +48,7 @@ def ingest_counter_readings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Land the counter export into the raw table, partitioned by arrival batch."""
     wh = _warehouse(spark, "ingest")
     ingest_counter_readings(_readings(spark, folder), wh.path("raw", "counter_readings"))
-    stored = wh.read("raw", "counter_readings")
+    stored = spark.read.parquet(wh.path("raw", "counter_readings"))
     return stored.select("data", "colonnina", "direzione_centro", "direzione_periferia", "totale", "geo_point_2d", "load_batch")
 
 
@@ -56,14 +56,14 @@ def ingest_weather_hourly_job(spark: SparkSession, folder: str) -> DataFrame:
     """Land the flattened hourly weather file, replacing the raw weather table."""
     wh = _warehouse(spark, "ingest")
     ingest_weather_hourly(RawTables(folder).weather(spark), wh.path("raw", "weather_hourly"))
-    return wh.read("raw", "weather_hourly")
+    return spark.read.parquet(wh.path("raw", "weather_hourly"))
 
 
 def ingest_district_boundaries_job(spark: SparkSession, folder: str) -> DataFrame:
     """Land the district outline records, replacing the raw districts table."""
     wh = _warehouse(spark, "ingest")
     ingest_district_boundaries(RawTables(folder).districts(spark), wh.path("raw", "district_boundaries"))
-    return wh.read("raw", "district_boundaries").select("district", "centre_lon", "centre_lat", "geometry_type", "coordinates")
+    return spark.read.parquet(wh.path("raw", "district_boundaries")).select("district", "centre_lon", "centre_lat", "geometry_type", "coordinates")
 
 
 def flatten_weather_payloads_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +206,8 @@ def reload_mart_csv_job(spark: SparkSession, folder: str) -> DataFrame:
 def high_water_mark_delta_job(spark: SparkSession, folder: str, batch: int = DEFAULT_BATCH) -> DataFrame:
     """Rows of one batch strictly newer than the newest reading stored before it."""
     raw = _readings(spark, folder)
-    target = clean.clean_readings(raw.where(F.col("load_batch") < batch))
+    # Replacing earlier deliveries leaves a row of every time, so the newest time needs no replacement.
+    target = clean.parse_readings(raw.where(F.col("load_batch") < batch))
     source = clean.parse_readings(raw.where(F.col("load_batch") == batch))
     return high_water_mark_filter(source, target, "ts")
 
@@ -219,8 +220,10 @@ def upsert_readings_by_key_job(spark: SparkSession, folder: str, batch: int = DE
     wh.replace(ym(clean.clean_readings(raw.where(F.col("load_batch") < batch))), "ods", "readings", ["year", "month"])
     delta = ym(clean.parse_readings(raw.where(F.col("load_batch") == batch)))
     current = wh.read("ods", "readings")
-    touched = delta.select("year", "month").distinct()
-    affected = current.join(F.broadcast(touched), ["year", "month"], "left_semi")
+    # A list of months, bounded by the reporting window, prunes the stored partitions.
+    month = F.col("year") * 100 + F.col("month")
+    touched = [r[0] for r in delta.select(month).distinct().collect()]
+    affected = current.where(month.isin(touched))
     merged = upsert_by_key(affected, delta.select(*current.columns), ["ts", "station"]).checkpoint(eager=True)
     wh.overwrite_partitions(merged, "ods", "readings", ["year", "month"])
     return wh.read("ods", "readings").select(*clean.READING_COLUMNS)

@@ -85,7 +85,7 @@ def clean_weather(raw: DataFrame):
 
 
 def station_positions(raw: DataFrame, start=config.WINDOW_START, end=config.WINDOW_END) -> DataFrame:
-    """Named readings in the window with their parsed position and clock time."""
+    """Named readings in the window with their parsed position, clock time and batch."""
     lat, lon = parse_lat_lon("geo_point_2d")
     return (
         raw.select(
@@ -93,6 +93,7 @@ def station_positions(raw: DataFrame, start=config.WINDOW_START, end=config.WIND
             lat.alias("lat"),
             lon.alias("lon"),
             clock_time("data").alias("ts"),
+            "load_batch",
         )
         .where(F.col("station").isNotNull())
         .where(in_window("ts", start, end))
@@ -101,7 +102,7 @@ def station_positions(raw: DataFrame, start=config.WINDOW_START, end=config.WIND
 
 def clean_stations(raw: DataFrame, start=config.WINDOW_START, end=config.WINDOW_END) -> DataFrame:
     """Distinct (station, lat, lon, ts); different texts of one position count once."""
-    return station_positions(raw, start, end).distinct()
+    return station_positions(raw, start, end).drop("load_batch").distinct()
 
 
 def clean_districts(raw: DataFrame) -> DataFrame:

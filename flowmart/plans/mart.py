@@ -149,6 +149,25 @@ def star_from_readings(
     )
 
 
+def fact_from_readings(
+    readings: DataFrame, dim_date: DataFrame, dim_hour: DataFrame, dim_station: DataFrame, dim_weather: DataFrame
+) -> DataFrame:
+    """Each named cleaned reading with its dimension keys, from stored dimensions.
+
+    The file sizes of the stored dimensions tell Spark which of them to
+    broadcast.  Readings without weather keep a null weather key.
+    """
+    weather = dim_weather.select(F.col("ts").alias("weather_ts"), "weather_id")
+    return (
+        readings.where(F.col("station").isNotNull())
+        .join(dim_date.select("date", "date_id"), "date")
+        .join(dim_hour.select("hour", "hour_id"), "hour")
+        .join(dim_station.select("station", "station_id"), "station")
+        .join(weather, F.col("ts") == F.col("weather_ts"), "left")
+        .select(*FACT_COLUMNS, "ts", F.year("date").alias("year"), F.month("date").alias("month"), "load_batch")
+    )
+
+
 def fact_from_star(star: DataFrame) -> DataFrame:
     """The fact's keys and measures, plus ts, year and month for storage."""
     return star.select(*FACT_COLUMNS, "ts", "year", "month")

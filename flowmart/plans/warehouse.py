@@ -3,44 +3,46 @@
 Layout under a root folder::
 
     raw/      landed feeds (readings partitioned by load_batch)
-    ods/      cleaned readings (by year and month), weather, stations, districts
+    ods/      cleaned readings and stations (by load_batch), weather, districts
     mart/     dim_date, dim_hour, dim_weather, dim_district, dim_station,
-              fact_reading (by year and month), run_ledger (by target_table)
+              fact_reading (by load_batch), station_positions,
+              run_ledger (by target_table), batch_log (by load_batch)
     quarantine/  rejected rows and conflicting weather hours
 
-Merges cut lineage with a reliable ``checkpoint()`` in the session's shared
-checkpoint folder, then publish with dynamic partition overwrite so only
-the touched partitions are rewritten and untouched data is never read.
+Every table folder holds numbered versions.  A table is replaced by writing
+its next version; readers take the newest finished one, so a write that fails
+leaves the previous version in use.  Superseded versions are not removed.
+
+A fold only ever keeps readings newer than all stored ones, so it adds one
+partition to the large tables and neither reads nor rewrites the others.
 """
 
 import datetime as _dt
+import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from flowmart import config
 from flowmart.functions.geometry import boundary_wkt
 from flowmart.operators.keys import preserve_keys
-from flowmart.operators.upsert import changed_since, high_water_mark_filter, upsert_by_key
+from flowmart.operators.upsert import changed_since, upsert_by_key
 from flowmart.plans import clean, mart
 from flowmart.session import checkpoint_dir
 
 MART_TABLES = ["dim_date", "dim_hour", "dim_weather", "dim_district", "dim_station", "fact_reading"]
 ODS_TABLES = ["readings", "weather", "stations", "districts"]
+POSITION = ["station", "lat", "lon"]
+EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 LEDGER_SCHEMA = T.StructType([T.StructField("target_table", T.StringType()), T.StructField("run_ts", T.TimestampType())])
 
 
 def default_root(spark: SparkSession, name: str = "warehouse") -> str:
-    """A fresh folder for one run's warehouse inside the shared checkpoint folder.
-
-    The ``flowmart.warehouse.root`` setting, when present, names the folder
-    instead.
-    """
-    configured = spark.conf.get("flowmart.warehouse.root", None)
-    if configured:
-        return configured
+    """A fresh folder for one run's warehouse inside the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return "{0}/flowmart-{1}-{2}".format(base, name, uuid.uuid4().hex[:12])
 
@@ -51,51 +53,96 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas = {}
+        jvm = spark.sparkContext._jvm
+        self._hadoop_path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._hadoop_path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def path(self, layer: str, name: str) -> str:
         return "{0}/{1}/{2}".format(self.root, layer, name)
 
+    def _versions(self, layer: str, name: str, pattern: str) -> list:
+        found = self._fs.globStatus(self._hadoop_path("{0}/{1}".format(self.path(layer, name), pattern)))
+        return sorted(status.getPath().toString() for status in found or [])
+
+    def _current(self, layer: str, name: str):
+        """Folder of the newest finished version, or None."""
+        finished = self._versions(layer, name, "v*/_SUCCESS")
+        return finished[-1].rsplit("/", 1)[0] if finished else None
+
+    def _next(self, layer: str, name: str) -> str:
+        """Folder after all versions begun so far, finished or not."""
+        begun = self._versions(layer, name, "v*")
+        number = int(begun[-1].rsplit("/v", 1)[1]) + 1 if begun else 1
+        return "{0}/v{1:09d}".format(self.path(layer, name), number)
+
     def exists(self, layer: str, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+        return self._current(layer, name) is not None
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        return self._load(self._current(layer, name))
+
+    def _load(self, version: str, part: str = "") -> DataFrame:
+        """A version, or one partition of it.  Its columns never change, so files are asked for them once."""
+        reader = self.spark.read.option("basePath", version)
+        if version in self._schemas:
+            return reader.schema(self._schemas[version]).parquet(version + part)
+        found = reader.parquet(version + part)
+        self._schemas[version] = found.schema
+        return found
 
     def replace(self, df: DataFrame, layer: str, name: str, partition_by=None) -> DataFrame:
-        """Write a table whole, replacing any earlier version, and return it as stored."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        """Write a table whole as its next version and return it as stored.
+
+        Partitions are dealt out by size, so that their files follow the data
+        and not the number of tasks.
+        """
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
+            writer = df.hint("rebalance", *[F.col(c) for c in partition_by]).write.partitionBy(*partition_by)
+        else:
+            writer = df.write
+        writer.parquet(self._next(layer, name))
         return self.read(layer, name)
 
+    def put(self, df: DataFrame, layer: str, name: str, column: str, value) -> DataFrame:
+        """Write the one partition of a table where ``column`` is ``value``; return it as stored.
+
+        An earlier content of that partition, such as an interrupted run's,
+        is replaced.  The table is created when absent.
+        """
+        current = self._current(layer, name)
+        version = current or self._next(layer, name)
+        part = "/{0}={1}".format(column, value)
+        df.drop(column).write.mode("overwrite").parquet(version + part)
+        if not current:
+            self._fs.createNewFile(self._hadoop_path(version + "/_SUCCESS"))
+        return self._load(version, part)
+
     def overwrite_partitions(self, df: DataFrame, layer: str, name: str, partition_by) -> None:
-        """Replace only the partitions present in ``df``; others stay untouched."""
+        """Replace, in a stored table, only the partitions present in ``df``."""
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
-            .parquet(self.path(layer, name))
+            .parquet(self._current(layer, name))
         )
 
     # Run ledger -----------------------------------------------------------
 
     def record_run(self, table: str, run_ts) -> None:
-        """Upsert one ledger row after ``table``'s data is written.
-
-        The ledger is partitioned by table name, so the upsert replaces just
-        that table's partition and creates the ledger when absent.
-        """
-        row = self.spark.createDataFrame([(table, run_ts)], LEDGER_SCHEMA)
-        self.overwrite_partitions(row, "mart", "run_ledger", ["target_table"])
+        """Upsert one ledger row after ``table``'s data is written: a one-line file per table."""
+        target = self._hadoop_path("{0}/target_table={1}/run.json".format(self.path("mart", "run_ledger"), table))
+        line = json.dumps({"run_us": (run_ts.astimezone(_dt.timezone.utc) - EPOCH) // _dt.timedelta(microseconds=1)})
+        out = self._fs.create(target, True)
+        out.write(bytearray(line.encode()))
+        out.close()
 
     def ledger(self) -> DataFrame:
-        if not self.exists("mart", "run_ledger"):
+        folder = self.path("mart", "run_ledger")
+        if not self._fs.exists(self._hadoop_path(folder)):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.read("mart", "run_ledger").select("target_table", "run_ts")
+        stored = self.spark.read.schema("run_us bigint, target_table string").json(folder)
+        return stored.select("target_table", F.timestamp_micros("run_us").alias("run_ts"))
 
     def ledger_time(self, table: str):
         """Scalar column: the table's last run time, or the epoch of no runs."""
@@ -103,8 +150,10 @@ class Warehouse:
         return F.coalesce(recorded, F.lit(config.NO_RUN_BEFORE).cast("timestamp"))
 
 
-def _year_month(df: DataFrame, date_col: str = "date") -> DataFrame:
-    return df.withColumns({"year": F.year(date_col), "month": F.month(date_col)})
+def content_mark(df: DataFrame) -> str:
+    """Row count and summed row hashes: the same for the same rows in any order."""
+    hashes = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+    return df.agg(F.concat_ws("/", F.count(F.lit(1)).cast("string"), hashes.cast("string"))).first()[0]
 
 
 def full_refresh(
@@ -126,14 +175,12 @@ def full_refresh(
     b = mart.WarehouseBuild(raw_readings, raw_weather, raw_districts, **build_options)
     counts = []
 
-    readings = warehouse.replace(
-        _year_month(clean.stamp_audit_columns(b.readings, run_ts)), "ods", "readings", ["year", "month"]
-    )
+    readings = warehouse.replace(clean.stamp_audit_columns(b.readings, run_ts), "ods", "readings", ["load_batch"])
     warehouse.replace(b.weather_conflicts, "quarantine", "weather_conflicts")
     weather = warehouse.replace(clean.stamp_audit_columns(b.weather, run_ts), "ods", "weather")
-    stations = warehouse.replace(
-        _year_month(clean.stamp_audit_columns(b.stations, run_ts), "ts"), "ods", "stations", ["year", "month"]
-    )
+    delivered = clean.station_positions(raw_readings, b.start, b.end)
+    stations = delivered.groupBy("station", "lat", "lon", "ts").agg(F.max("load_batch").alias("load_batch"))
+    stations = warehouse.replace(clean.stamp_audit_columns(stations, run_ts), "ods", "stations", ["load_batch"])
     districts = warehouse.replace(clean.stamp_audit_columns(b.districts, run_ts), "ods", "districts")
     for name, table in [("readings", readings), ("weather", weather), ("stations", stations), ("districts", districts)]:
         counts.append((name, table))
@@ -148,11 +195,18 @@ def full_refresh(
     dim_hour = publish("dim_hour", mart.build_dim_hour(readings))
     dim_weather = publish("dim_weather", mart.build_dim_weather(weather))
     dim_district = publish("dim_district", mart.build_dim_district(districts))
-    positions = stations.select("station", "lat", "lon").distinct()
+    positions = warehouse.replace(stations.select(*POSITION).distinct(), "mart", "station_positions")
     candidates = mart.station_district_candidates(positions, districts, b.tolerance, b.cell)
     dim_station = publish("dim_station", mart.build_dim_station(mart.nearest_district_per_station(candidates), dim_district))
-    star = mart.star_from_readings(readings.drop("year", "month"), dim_date, dim_hour, dim_station, dim_district, dim_weather)
-    publish("fact_reading", mart.fact_from_star(star), ["year", "month"])
+    publish("fact_reading", mart.fact_from_readings(readings, dim_date, dim_hour, dim_station, dim_weather), ["load_batch"])
+    log = b.parsed.groupBy("load_batch").agg(F.max("ts").alias("newest_ts")).withColumns(
+        {
+            "run_ts": F.lit(run_ts),
+            "weather_mark": F.lit(content_mark(raw_weather)),
+            "districts_mark": F.lit(content_mark(raw_districts)),
+        }
+    )
+    warehouse.replace(log, "mart", "batch_log", ["load_batch"])
 
     parts = [t.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows") for n, t in counts]
     out = parts[0]
@@ -170,52 +224,60 @@ def stored_star(warehouse: Warehouse) -> DataFrame:
 # Incremental refresh -------------------------------------------------------
 
 
-def _merge_stamped(
-    warehouse: Warehouse, layer: str, name: str, delta: DataFrame, keys, partition_by=None, load_batch=None
-) -> DataFrame:
-    """Upsert ``delta`` into a stored table by key and return the stored result.
+def _side_by_side(*steps) -> list:
+    """Results of independent steps whose Spark jobs run at the same time."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [done.result() for done in [pool.submit(step) for step in steps]]
 
-    Without partitions the table is small (weather, districts, dimensions)
-    and is rewritten whole from a checkpoint of the merge.  With partitions
-    only the partitions the delta touches are merged and rewritten.  Rows of
-    ``load_batch``, left by an interrupted run, make way for the delta.
-    """
-    if not warehouse.exists(layer, name):
-        return warehouse.replace(delta, layer, name, partition_by)
-    current = warehouse.read(layer, name)
-    if partition_by:
-        touched = delta.select(*partition_by).distinct()
-        current = current.join(F.broadcast(touched), list(partition_by), "left_semi")
-    if load_batch is not None:
-        current = current.where(F.col("load_batch") != load_batch)
-    merged = upsert_by_key(current, delta.select(*current.columns), keys).checkpoint(eager=True)
-    if partition_by:
-        warehouse.overwrite_partitions(merged, layer, name, partition_by)
-    else:
-        warehouse.replace(merged, layer, name)
-    return warehouse.read(layer, name)
-
-
-def _preserve_dimension(warehouse: Warehouse, name: str, members: DataFrame, natural_key: str, id_col: str, run_ts, distributed: bool):
-    """Upsert changed dimension members, keeping existing keys (type 1 dimension)."""
-    if warehouse.exists("mart", name):
-        existing = warehouse.read("mart", name)
-        keyed = preserve_keys(members, existing, natural_key, id_col, distributed=distributed).select(*existing.columns)
-        stored = _merge_stamped(warehouse, "mart", name, keyed, [natural_key])
-    else:
-        empty = members.limit(0).withColumn(id_col, F.lit(None).cast("bigint"))
-        keyed = preserve_keys(members, empty, natural_key, id_col, distributed=distributed)
-        stored = warehouse.replace(keyed, "mart", name)
-    warehouse.record_run(name, run_ts)
-    return stored
-
-
-def applied_batches(warehouse: Warehouse) -> DataFrame:
-    """Arrival batches already folded into the warehouse, with their run time."""
+
+def _upsert_cleaned(warehouse: Warehouse, name: str, cleaned: DataFrame, key: str, run_ts) -> DataFrame:
+    """Upsert a small cleaned table, stamping and writing only where rows differ."""
+    if not warehouse.exists("ods", name):
+        return warehouse.replace(clean.stamp_audit_columns(cleaned, run_ts), "ods", name)
+    stored = warehouse.read("ods", name)
+    differing = cleaned.subtract(stored.select(*cleaned.columns))
+    if differing.isEmpty():
+        return stored
+    return warehouse.replace(upsert_by_key(stored, clean.stamp_audit_columns(differing, run_ts), [key]), "ods", name)
+
+
+def _upsert_dimension(warehouse: Warehouse, name: str, members: DataFrame, key: str, id_col: str, bounded: bool) -> DataFrame:
+    """Upsert dimension members that are new or differ, keeping existing keys (type 1 dimension)."""
+    if not warehouse.exists("mart", name):
+        none = members.limit(0).withColumn(id_col, F.lit(None).cast("bigint"))
+        return warehouse.replace(preserve_keys(members, none, key, id_col, distributed=not bounded), "mart", name)
+    stored = warehouse.read("mart", name)
+    differing = members.subtract(stored.select(*members.columns))
+    if differing.isEmpty():
+        return stored
+    if not bounded:
+        keyed = preserve_keys(differing, stored, key, id_col).select(*stored.columns)
+        return warehouse.replace(upsert_by_key(stored, keyed, [key]), "mart", name)
+    # One join serves a dimension small enough to be numbered in one task.
+    fresh = members.select(key, F.struct(*members.columns).alias("_new"))
+    both = stored.select(key, F.struct(*stored.columns).alias("_old")).join(fresh, key, "full")
+    rank = F.row_number().over(Window.partitionBy(F.col("_old").isNull()).orderBy(key))
+    number = F.coalesce(F.col("_old")[id_col], stored.select(F.max(id_col)).scalar() + rank)
+    value = lambda c: F.when(F.col("_new").isNull(), F.col("_old")[c]).otherwise(F.col("_new")[c])
+    merged = both.select(*[(number if c == id_col else value(c)).alias(c) for c in stored.columns])
+    return warehouse.replace(merged, "mart", name)
+
+
+def _batch_state(warehouse: Warehouse, load_batch: int):
+    """From the batch log: whether a batch is applied, the newest reading of all others, the last feeds."""
     if not warehouse.exists("mart", "batch_log"):
-        schema = T.StructType([T.StructField("load_batch", T.IntegerType()), T.StructField("run_ts", T.TimestampType())])
-        return warehouse.spark.createDataFrame([], schema)
-    return warehouse.read("mart", "batch_log")
+        return False, None, (None, None)
+    own = F.col("load_batch") == load_batch
+    row = (
+        warehouse.read("mart", "batch_log")
+        .agg(
+            F.coalesce(F.bool_or(own), F.lit(False)).alias("applied"),
+            F.max(F.when(~own, F.col("newest_ts"))).cast("string").alias("newest"),
+            F.max_by(F.struct("weather_mark", "districts_mark"), F.struct("run_ts", "load_batch")).alias("feeds"),
+        )
+        .first()
+    )
+    return row["applied"], row["newest"], tuple(row["feeds"] or (None, None))
 
 
 def incremental_refresh(
@@ -233,79 +295,91 @@ def incremental_refresh(
 ) -> bool:
     """Fold one arrival batch into an existing (or empty) warehouse.
 
-    Readings not strictly newer than the newest stored reading are dropped
-    (late rows are lost, as the load has always behaved); kept rows replace
-    stored rows of the same (ts, station).  Weather and districts are
-    upserted whole.  Each mart table takes the cleaned rows changed since
-    its ledger time, keeps existing surrogate keys and numbers new members
-    after them, and records the run right after it is written.  The batch
-    is logged last, so a failed fold is retried in full; a batch already in
-    the log is skipped.  Returns whether the batch was applied.
+    Readings not strictly newer than the newest reading of the batches
+    applied before are dropped (late rows are lost).  What is kept is newer
+    than everything stored, so it can replace no stored (ts, station) and is
+    added as the batch's own partition.  Weather and districts are upserted
+    whole, unless they are the same as at the last applied batch.  Each mart
+    table takes the cleaned rows changed since its ledger time, keeps
+    existing surrogate keys and numbers new members after them, and records
+    the run right after it is written.
+
+    The batch is logged last.  A batch in the log is skipped; a fold that was
+    interrupted is repeated in full, replaces what it had stored, and ends as
+    if undisturbed.  Returns whether the batch was applied.
     """
-    spark = warehouse.spark
-    done = applied_batches(warehouse).where(F.col("load_batch") == load_batch).limit(1).count() > 0
-    if done:
+    applied, newest, feeds = _batch_state(warehouse, load_batch)
+    if applied:
         return False
+    newer = F.lit(True) if newest is None else F.col("ts") > F.lit(newest).cast("timestamp_ntz")
     stamp = lambda df: clean.stamp_audit_columns(df, run_ts)
+    add = lambda df, layer, name: warehouse.put(df, layer, name, "load_batch", load_batch)
+
+    # Cleaned layer.  Tables that do not depend on each other are written side by side.
+    readings = clean.parse_readings(raw_batch, start, end).where(newer)
+    stations = clean.station_positions(raw_batch, start, end).where(newer).select(*POSITION, "ts").distinct()
+    readings, stations, *marks = _side_by_side(
+        lambda: add(stamp(readings), "ods", "readings"),
+        lambda: add(stamp(stations), "ods", "stations"),
+        lambda: content_mark(raw_weather),
+        lambda: content_mark(raw_districts),
+    )
+    new_weather, new_districts = marks[0] != feeds[0], marks[1] != feeds[1]
+    if new_weather:
+        weather = _upsert_cleaned(warehouse, "weather", clean.clean_weather(raw_weather)[0], "ts", run_ts)
+    if new_districts:
+        _upsert_cleaned(warehouse, "districts", clean.clean_districts(raw_districts), "district", run_ts)
+
+    # Mart.  Rows stamped by this run count as changed even if an interrupted
+    # attempt with the same run time has recorded the table.
+    def changed(df, table):
+        since = F.least(warehouse.ledger_time(table), F.lit(run_ts) - F.expr("INTERVAL 1 MICROSECOND"))
+        return changed_since(df, since).drop("insert_time", "update_time")
+
+    def publish(name, members, key, id_col, bounded):
+        stored = warehouse.read("mart", name) if members is None else _upsert_dimension(warehouse, name, members, key, id_col, bounded)
+        warehouse.record_run(name, run_ts)
+        return stored
 
-    # Cleaned layer.
-    parsed = clean.parse_readings(raw_batch, start, end)
-    if warehouse.exists("ods", "readings"):
-        # Rows that an interrupted fold of this batch has stored do not count.
-        earlier = warehouse.read("ods", "readings").where(F.col("load_batch") != load_batch)
-        parsed = high_water_mark_filter(parsed, earlier, "ts")
-    kept = stamp(_year_month(parsed)).checkpoint(eager=True)
-    positions = clean.station_positions(raw_batch, start, end).distinct()
-    # The station table holds one row per position and reading time, about
-    # as many as the readings, so it is stored by month like them and a fold
-    # rewrites only the months it touches.
-    new_stations = _year_month(stamp(positions.join(kept.select("ts").distinct(), "ts", "left_semi")), "ts")
-    if kept.limit(1).count() > 0:
-        _merge_stamped(warehouse, "ods", "readings", kept, ["ts", "station"], ["year", "month"], load_batch)
-        _merge_stamped(warehouse, "ods", "stations", new_stations, ["station", "lat", "lon", "ts"], ["year", "month"])
-    weather, _ = clean.clean_weather(raw_weather)
-    _merge_stamped(warehouse, "ods", "weather", stamp(weather), ["ts"])
-    _merge_stamped(warehouse, "ods", "districts", stamp(clean.clean_districts(raw_districts)), ["district"])
-
-    # Until a batch keeps its first reading the tables are absent; the
-    # (empty) batch itself stands in for them.
-    readings = warehouse.read("ods", "readings") if warehouse.exists("ods", "readings") else kept
-    stations = warehouse.read("ods", "stations") if warehouse.exists("ods", "stations") else new_stations
-    districts = warehouse.read("ods", "districts")
-    weather = warehouse.read("ods", "weather")
-
-    # Mart.
-    changed = lambda df, table: changed_since(df, warehouse.ledger_time(table))
-    dates = mart.build_dim_date(changed(readings, "dim_date").select("date"), holidays).drop("date_id")
-    dim_date = _preserve_dimension(warehouse, "dim_date", dates, "date", "date_id", run_ts, distributed=False)
-    hours = mart.build_dim_hour(changed(readings, "dim_hour").select("hour")).drop("hour_id")
-    dim_hour = _preserve_dimension(warehouse, "dim_hour", hours, "hour", "hour_id", run_ts, distributed=False)
-    wx = changed(weather, "dim_weather").drop("insert_time", "update_time")
-    wx_members = mart.build_dim_weather(wx).drop("weather_id")
-    dim_weather = _preserve_dimension(warehouse, "dim_weather", wx_members, "ts", "weather_id", run_ts, distributed=False)
-    ds = changed(districts, "dim_district").drop("insert_time", "update_time")
-    ds_members = ds.select("district", "centre_lat", "centre_lon", "area", boundary_wkt("boundary").alias("boundary_wkt"))
-    dim_district = _preserve_dimension(warehouse, "dim_district", ds_members, "district", "district_id", run_ts, distributed=True)
-    # A counter whose positions changed is re-assigned over all its positions.
-    moved = changed(stations, "dim_station").select("station").distinct()
-    positions = stations.join(moved, "station", "left_semi").select("station", "lat", "lon").distinct()
-    nearest = mart.nearest_district_per_station(mart.station_district_candidates(positions, districts, tolerance, cell))
-    st_members = nearest.join(dim_district.select("district", "district_id"), "district", "left").select(
-        "station", "lat", "lon", "district_id"
+    found = stations.select(*POSITION).distinct()
+    known = warehouse.read("mart", "station_positions") if warehouse.exists("mart", "station_positions") else found.limit(0)
+    unseen = found.subtract(known)
+    dim_date, dim_hour, same_positions = _side_by_side(
+        lambda: publish("dim_date", mart.build_dim_date(readings, holidays).drop("date_id"), "date", "date_id", True),
+        lambda: publish("dim_hour", mart.build_dim_hour(readings).drop("hour_id"), "hour", "hour_id", True),
+        unseen.isEmpty,
     )
-    dim_station = _preserve_dimension(warehouse, "dim_station", st_members, "station", "station_id", run_ts, distributed=True)
-
-    new_readings = changed(readings, "fact_reading").drop("year", "month", "insert_time", "update_time")
-    star = mart.star_from_readings(new_readings, dim_date, dim_hour, dim_station, dim_district, dim_weather)
-    fact_delta = mart.fact_from_star(star)
-    if warehouse.exists("mart", "fact_reading"):
-        _merge_stamped(warehouse, "mart", "fact_reading", fact_delta, ["ts", "station_id"], ["year", "month"])
-    elif not fact_delta.isEmpty():
-        # An empty partitioned table has no file to hold its schema, so the
-        # fact is first written by the first batch that has facts.
-        warehouse.replace(fact_delta, "mart", "fact_reading", ["year", "month"])
+    members = mart.build_dim_weather(changed(weather, "dim_weather")).drop("weather_id") if new_weather else None
+    dim_weather = publish("dim_weather", members, "ts", "weather_id", True)
+    districts = warehouse.read("ods", "districts")
+    members = None
+    if new_districts:
+        members = changed(districts, "dim_district").select(
+            "district", "centre_lat", "centre_lon", "area", boundary_wkt("boundary").alias("boundary_wkt")
+        )
+    dim_district = publish("dim_district", members, "district", "district_id", False)
+
+    # A counter with a new position is assigned anew over all its positions,
+    # and every counter when an outline has changed.  The positions are stored
+    # after the dimension, so that an interrupted fold finds them new again.
+    members = None
+    moved = new_districts or not same_positions
+    if moved:
+        positions = known.unionByName(unseen)
+        affected = positions if new_districts else positions.join(unseen.select("station").distinct(), "station", "left_semi")
+        nearest = mart.nearest_district_per_station(mart.station_district_candidates(affected, districts, tolerance, cell))
+        members = nearest.join(dim_district.select("district", "district_id"), "district", "left").select(*POSITION, "district_id")
+        # The spatial join runs once, though several steps below read its result.
+        checkpoint_dir(warehouse.spark)
+        members = members.checkpoint()
+    dim_station = publish("dim_station", members, "station", "station_id", False)
+    if moved:
+        warehouse.replace(positions, "mart", "station_positions")
+
+    add(mart.fact_from_readings(readings, dim_date, dim_hour, dim_station, dim_weather), "mart", "fact_reading")
     warehouse.record_run("fact_reading", run_ts)
-
-    log = spark.createDataFrame([(load_batch, run_ts)], "load_batch int, run_ts timestamp")
-    warehouse.overwrite_partitions(log, "mart", "batch_log", ["load_batch"])
+    log = readings.agg(F.max("ts").alias("newest_ts")).withColumns(
+        {"run_ts": F.lit(run_ts), "weather_mark": F.lit(marks[0]), "districts_mark": F.lit(marks[1])}
+    )
+    add(log, "mart", "batch_log")
     return True

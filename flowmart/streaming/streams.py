@@ -124,8 +124,8 @@ def late_rows_writer(stream: DataFrame, out: str, state_root: str, lateness_hour
             if row["max_ts"] is not None and (newest is None or row["max_ts"] > newest):
                 newest = row["max_ts"]
         schema = "load_batch int, n_rows bigint, n_late bigint, watermark timestamp_ntz"
-        write_batch(spark.createDataFrame(results, schema), out, batch_id)
-        write_batch(spark.createDataFrame([(newest,)], _MAX_STATE), state_root, batch_id)
+        write_batch(spark.createDataFrame(results, schema).coalesce(1), out, batch_id)
+        write_batch(spark.createDataFrame([(newest,)], _MAX_STATE).coalesce(1), state_root, batch_id)
         batch.unpersist()
 
     return rows.writeStream.foreachBatch(count)
