@@ -8,36 +8,41 @@ from flowmart.llm.storage import stored
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each node of ``edges`` (a, b) with the smallest node it is connected to.
 
-    Alternates two contractions: every neighbour larger than a node moves to the
-    node's smallest neighbour, then every node and its smaller neighbours do.
+    Every round applies two contractions: all neighbours larger than a node move to
+    the node's smallest neighbour, then every node and its smaller neighbours do.
     Edge counts never grow, and rounds grow with the logarithm of the longest
-    path.  Edges with a null end are left out; an edge from a node to itself
-    yields that node as its own component.
+    path; they end as soon as every node points at one that points nowhere.  Edges
+    with a null end are left out; an edge from a node to itself yields that node as
+    its own component.
 
     Returns (node, component), one row per node.
     """
-    edges = stored(edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct(), "edges")
-    nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
-    links = stored(_downward(edges), "links")
-    before = None
-    while (now := _fingerprint(links)) != before:
-        before = now
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        large = stored(_downward(large), "links")
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = stored(_downward(small.union(least.select("a", F.col("least").alias("b")))), "links")
-    return nodes.join(links.withColumnRenamed("a", "node"), "node", "left").select(
-        "node", F.coalesce("b", "node").alias("component")
-    )
-
-
-def _downward(edges: DataFrame) -> DataFrame:
-    """Distinct edges, each from its larger to its smaller node."""
-    return edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-
-
-def _fingerprint(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.hash("a", "b").cast("long"))).first())
+    known = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    known = known.select(F.greatest("a", "b").alias("most"), F.least("a", "b").alias("least"))
+    links = stored(_links(known, "most", "least"), "links")
+    while not _settled(links):
+        links = stored(_contracted(links), "links")
+    return links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+
+
+def _links(rows: DataFrame, *ends) -> DataFrame:
+    """Distinct links of ``rows`` from each of ``ends`` to the column ``least``."""
+    return rows.select(F.inline(F.array(*(F.struct(F.col(end).alias("a"), F.col("least").alias("b")) for end in ends)))).distinct()
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    both = links.union(links.where("a > b").select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    large = _links(both.where("b >= a").join(least, "a"), "b")
+    least = large.groupBy("a").agg(F.min("b").alias("least"))
+    return _links(large.join(least, "a"), "a", "b")
+
+
+def _settled(links: DataFrame) -> bool:
+    """Whether no node has two smaller neighbours, or one that has a smaller neighbour itself."""
+    ends = links.where("a > b").select(F.inline(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above")),
+    )))
+    counts = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+    return counts.where("below + above > 1 AND below > 0").isEmpty()
