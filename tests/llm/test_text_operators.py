@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flowmart.llm import exact_duplicates, language_scores, line_labels, mixing, near_duplicates, packing, quality_rules
 from flowmart.llm import quality_scores, revisits, secrets, toxicity
+from flowmart.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, kept boolean, digest string"
 
@@ -75,6 +76,21 @@ def test_similar_documents_against_all_pairs(spark, prose):
     assert near_duplicates.without_near_duplicates(docs).count() == found["class_id"].nunique()
 
 
+@pytest.mark.parametrize("edges", [
+    [],
+    [(7, 7), (3, 2), (2, 3), (3, 2)],
+    [(i, i + 1) for i in range(40)],
+    [(i * 37 % 101, i * 53 % 97) for i in range(45)],
+])
+def test_connected_components_against_repeated_merging(spark, edges):
+    groups = {node: {node} for edge in edges for node in edge}
+    for a, b in edges:
+        merged = groups[a] | groups[b]
+        groups |= dict.fromkeys(merged, merged)
+    found = connected_components(spark.createDataFrame([*edges, (None, 1), (1, None)], "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted((node, min(group)) for node, group in groups.items())
+
+
 def test_mixing_reaches_its_targets(spark, prose):
     texts, sources = [*prose, None, ""], [["a", "b", None][i % 3] for i in range(60)] + ["a", "z"]
     mix = mixing.mixture(documents(spark, texts, sources)).toPandas()
