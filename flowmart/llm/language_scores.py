@@ -1,8 +1,13 @@
 """Scores documents by how much more they resemble a target domain than text in general.
 
 Two bigram models are counted over all target texts and all documents.  They share one
-vocabulary (hashed words) and one smoothing, and the general model's counts are scaled
-to the target's size, so that a difference in loss comes from the text alone.
+vocabulary (every word of either) and one smoothing, and the general model's counts are
+scaled to the target's size, so that a difference in loss comes from the text alone.
+
+Words and pairs are told apart by 64-bit hashes and there is no bound on their number.
+Documents are dealt into chunks.  Each chunk sends every gram it has once, with its
+count, to the part of all grams that it belongs to; the part adds the counts up and
+answers each chunk with the sums, in the order of the chunk's sorted grams.
 """
 
 from collections.abc import Iterator
@@ -10,94 +15,100 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import DoubleType, LongType, StructType
 
 from flowmart.llm.words import blocks, mix, text_bytes, word_edges, word_hashes
 
-WORD_BITS, PAIR_BITS = 19, 21
-SEGMENT = 1 << 14
+#: Words of a chunk of documents, about; as many chunks as parts, and not too few to share the work.
+CHUNK_WORDS, FEWEST_PARTS = 1 << 21, 64
 _NEXT = np.uint64(0xA0761D6478BD642F)
+_LEAD = np.uint64(0xE7037ED1A0B428DB)
 
 
-def word_slots(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Slots of each word, of the word before it and of the pair, and the text each word is in.
-
-    The first word of a text follows the end-of-text mark, slot 0.
-    """
-    starts, ends, bounds = word_edges(data, offsets)
-    hashes = word_hashes(data, starts, ends)
-    before = np.zeros_like(hashes)
-    before[1:] = hashes[:-1]
-    before[bounds[:-1][bounds[:-1] < bounds[1:]]] = 0
-    shift = np.uint64(64 - WORD_BITS)
-    pair = mix(before * _NEXT + hashes) >> np.uint64(64 - PAIR_BITS)
-    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    return (hashes >> shift).astype(np.int64), (before >> shift).astype(np.int64), pair.astype(np.int64), owner
-
-
-def count_words(texts: DataFrame) -> np.ndarray:
-    """How often each word slot, each slot as a predecessor, and each pair slot occurs in all ``texts`` (text).
-
-    Every task sends one dense table in segments, which are summed in separate tasks; the
-    result has a fixed size whatever the input.
-    """
-    size = 2 * (1 << WORD_BITS) + (1 << PAIR_BITS)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
-        for batch in batches:
-            data, offsets = text_bytes(batch.column(0))
-            for a, b in blocks(offsets, 8 << 20):
-                word, before, pair, _ = word_slots(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-                for first, slots in ((0, word), (1 << WORD_BITS, before), (2 << WORD_BITS, pair)):
-                    found, n = np.unique(slots, return_counts=True)
-                    total[first + found] += n
-        for first in range(0, size, SEGMENT):
-            if (part := total[first : first + SEGMENT]).any():
-                kind = np.int32 if part.max() < 1 << 31 else np.int64
-                yield _segment(first, part.astype(kind))
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for first, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                part = np.frombuffer(counts, np.int64 if len(counts) == 8 * SEGMENT else np.int32)
-                sums[first] = sums.get(first, 0) + part.astype(np.int64)
-        for first, part in sums.items():
-            yield _segment(first, part)
-
-    schema = "first long, counts binary"
-    parts = texts.select("text").mapInArrow(count, schema).repartition(size // SEGMENT, "first").mapInArrow(add, schema)
-    whole = np.zeros(size, np.int64)
-    for row in parts.toLocalIterator():
-        whole[row.first : row.first + SEGMENT] = np.frombuffer(row.counts, np.int64)
-    return whole
-
+def hashed_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of the words of each block of texts, and the number of words of each text."""
+    data, offsets = text_bytes(texts)
+    for a, b in blocks(offsets):
+        part, edges = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
+        starts, ends, bounds = word_edges(part, edges)
+        yield word_hashes(part, starts, ends), np.diff(bounds)
 
-def _segment(first: int, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([first]), pa.array([counts.tobytes()], pa.binary())], names=["first", "counts"])
 
+def word_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Three rows of hashes (each word, the word before it as a predecessor, the pair), and the words of each text.
 
-class BigramModel:
-    """Word probabilities from counts, pairs backed by single words and those by an even spread."""
-
-    def __init__(self, counts: np.ndarray, scale: float = 1.0, prior: float = 50.0):
-        self.word, self.before, self.pair = np.split(counts.astype(np.float32), [1 << WORD_BITS, 2 << WORD_BITS])
-        self.total, self.scale, self.prior = float(self.word.sum()), scale, prior
+    The first word of a text follows the end-of-text mark, hash 0.
+    """
+    grams, sizes = [np.zeros((3, 0), np.uint64)], [np.zeros(0, np.int64)]
+    for words, size in hashed_words(texts):
+        before = np.zeros_like(words)
+        before[1:] = words[:-1]
+        before[(np.cumsum(size) - size)[size > 0]] = 0
+        grams.append(np.stack((words, mix(before + _LEAD), mix(before * _NEXT + words))))
+        sizes.append(size)
+    return np.concatenate(grams, axis=1), np.concatenate(sizes)
 
-    def losses(self, word, before, pair, own=(0, 0, 0, 0)) -> np.ndarray:
-        """-log p of each word after its predecessor, with ``own`` counts (word, before, pair, total) taken out."""
-        even = 0.5
-        total = np.maximum(self.total - own[3], 0) * self.scale
-        single = (np.maximum(self.word[word] - own[0], 0) * self.scale + even) / (total + even * len(self.word))
-        both = np.maximum(self.pair[pair] - own[2], 0) * self.scale
-        lead = np.maximum(np.maximum(self.before[before] - own[1], 0) * self.scale, both)
-        return -np.log((both + self.prior * single) / (lead + self.prior))
 
+def vocabulary(documents: DataFrame, target: DataFrame) -> tuple[int, int, int]:
+    """The number of different words in both together, of all words in ``documents`` and of all in ``target``."""
 
-def _own_counts(slots: np.ndarray, owner: np.ndarray, bits: int) -> np.ndarray:
-    """How often the slot of each word occurs in the word's own text."""
-    _, place, n = np.unique((owner << bits) | slots, return_inverse=True, return_counts=True)
-    return n[place]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [words for words, _ in hashed_words(batch.column(0))]
+            if words:
+                found, n = np.unique(np.concatenate(words), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["word", "n"])
+
+    general, wanted = (df.select("text").mapInArrow(count, "word long, n long") for df in (documents, target))
+    both = general.withColumn("wanted", F.lit(0)).union(wanted.select("word", F.lit(0), "n"))
+    words = both.groupBy("word").agg(F.sum("n").alias("n"), F.sum("wanted").alias("wanted"))
+    return tuple(n or 0 for n in words.agg(F.count("*"), F.sum("n"), F.sum("wanted")).first())
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones and so on: sorted or small values compress well so."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel() for data in column.to_pylist()]
+
+
+def _counted(texts: pa.Array, chunk: int | None, parts: int) -> pa.Table:
+    """The different grams of ``texts`` with their counts, a row for each part that has any."""
+    grams, n = np.unique(word_grams(texts)[0], return_counts=True)
+    edges = np.searchsorted(grams, np.array([(k << 64) // parts for k in range(parts)], np.uint64))
+    edges = np.append(edges, len(grams)).tolist()
+    some = [(k, a, b) for k, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+    return pa.table({
+        "chunk": pa.array([chunk] * len(some), pa.int64()),
+        "part": pa.array([k for k, _, _ in some], pa.int64()),
+        "grams": pa.array([_packed(grams[a:b]) for _, a, b in some], pa.binary()),
+        "n": pa.array([_packed(n[a:b]) for _, a, b in some], pa.binary()),
+    })
+
+
+def _summed(table: pa.Table) -> pa.Table:
+    """Answers each chunk with how often its grams of one part occur in the target and in all documents."""
+    grams, n = _unpacked(table["grams"], np.uint64), _unpacked(table["n"], np.int64)
+    chunks, edges = table["chunk"].to_pylist(), np.cumsum([0, *map(len, grams)])
+    place = np.unique(np.concatenate(grams), return_inverse=True)[1]
+    wanted = np.repeat([chunk is None for chunk in chunks], np.diff(edges))
+    n = np.concatenate(n)
+    near, far = (np.bincount(place, n * own).astype(np.int64)[place] for own in (wanted, ~wanted))
+    some = [(k, edges[k], edges[k + 1]) for k, chunk in enumerate(chunks) if chunk is not None]
+    return pa.table({
+        "chunk": pa.array([chunks[k] for k, _, _ in some], pa.int64()),
+        "part": pa.array([table["part"][0].as_py()] * len(some), pa.int64()),
+        "near": pa.array([_packed(near[a:b]) for _, a, b in some], pa.binary()),
+        "far": pa.array([_packed(far[a:b]) for _, a, b in some], pa.binary()),
+    })
+
+
+def losses(word, before, pair, total, vocabulary: int, scale: float = 1.0, prior: float = 50.0, even: float = 0.5) -> np.ndarray:
+    """-log p of words by their counts: pairs are backed by single words and those by an even spread."""
+    single = (word * scale + even) / (total * scale + even * vocabulary)
+    return -np.log((pair * scale + prior * single) / (before * scale + prior))
 
 
 def cross_entropy_difference(documents: DataFrame, target: DataFrame) -> DataFrame:
@@ -109,27 +120,38 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame) -> DataFra
     Returns doc_id, n_words, target_loss, general_loss and difference (target_loss less
     general_loss: the lower, the closer to the target).  Without words, all are 0.
     """
-    wanted, general = count_words(target), count_words(documents)
-    size = 1 << WORD_BITS
-    scale = max(int(wanted[:size].sum()), 1) / max(int(general[:size].sum()), 1)
-    models = documents.sparkSession.sparkContext.broadcast((BigramModel(wanted), BigramModel(general, scale)))
-
-    @F.arrow_udf("n_words long, target_loss double, general_loss double")
-    def score(texts: pa.Array) -> pa.Array:
-        near, far = models.value
-        data, offsets = text_bytes(texts)
-        columns = [[np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]]
-        for a, b in blocks(offsets):
-            word, before, pair, owner = word_slots(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-            n = np.bincount(owner, minlength=b - a)
-            own = (_own_counts(word, owner, WORD_BITS), _own_counts(before, owner, WORD_BITS), _own_counts(pair, owner, PAIR_BITS), n[owner])
-            some = np.maximum(n, 1)
-            columns[0].append(n)
-            columns[1].append(np.bincount(owner, near.losses(word, before, pair), b - a) / some)
-            columns[2].append(np.bincount(owner, far.losses(word, before, pair, own), b - a) / some)
-        return pa.StructArray.from_arrays(
-            [pa.array(np.concatenate(c)) for c in columns], ["n_words", "target_loss", "general_loss"]
-        )
-
-    scored = documents.select("doc_id", score("text").alias("s")).select("doc_id", "s.*")
+    different, all_words, target_words = vocabulary(documents, target)
+    scale = max(target_words, 1) / max(all_words, 1)
+    parts = max(FEWEST_PARTS, -(-all_words // CHUNK_WORDS))
+
+    def count_target(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _counted(batch.column(0), None, parts).to_batches()
+
+    def count_chunk(chunk: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        return _counted(table["text"].combine_chunks(), chunk[0].as_py(), parts)
+
+    def score(table: pa.Table, sums: pa.Table) -> pa.Table:
+        grams, size = word_grams(table["text"].combine_chunks())
+        owner = np.repeat(np.arange(len(size)), size)
+        found, place = np.unique(grams, return_inverse=True)
+        place = place.reshape(grams.shape)
+        _, own, n = np.unique(owner * len(found) + place, return_inverse=True, return_counts=True)
+        sums = sums.sort_by("part")
+        near, far = (np.concatenate([np.zeros(0, np.int64), *_unpacked(sums[name], np.int64)])[place] for name in ("near", "far"))
+        far -= n[own].reshape(place.shape)
+        close = losses(*near, target_words, different)
+        general = losses(*far, all_words - size[owner], different, scale)
+        some = np.maximum(size, 1)
+        means = [np.bincount(owner, loss, len(size)) / some for loss in (close, general)]
+        return pa.table([table["doc_id"], pa.array(size), *map(pa.array, means)], names=["doc_id", "n_words", "target_loss", "general_loss"])
+
+    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("chunk")
+    # Dealt once: counting and scoring read the same shuffled texts.
+    chunks = documents.select(chunk, "doc_id", "text").repartition("chunk")
+    schema = "chunk long, part long, grams binary, n binary"
+    counts = chunks.groupBy("chunk").applyInArrow(count_chunk, schema).union(target.select("text").mapInArrow(count_target, schema))
+    sums = counts.groupBy("part").applyInArrow(_summed, "chunk long, part long, near binary, far binary")
+    result = StructType([documents.schema["doc_id"]]).add("n_words", LongType()).add("target_loss", DoubleType()).add("general_loss", DoubleType())
+    scored = chunks.groupBy("chunk").cogroup(sums.groupBy("chunk")).applyInArrow(score, result)
     return scored.withColumn("difference", F.col("target_loss") - F.col("general_loss"))

@@ -4,6 +4,7 @@ import datetime as dt
 import hashlib
 import os
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -149,10 +150,34 @@ def test_secrets(spark, prose):
 
 def test_language_scores_prefer_the_target(spark, prose):
     docs = documents(spark, [*prose, None, ""])
-    scores = language_scores.cross_entropy_difference(docs, docs.where("doc_id < 30")).toPandas().set_index("doc_id")["difference"]
+    scores = language_scores.cross_entropy_difference(docs, docs.where("doc_id < 30")).toPandas().set_index("doc_id").sort_index()["difference"]
     assert scores[:30].max() < scores[30:60].min() and scores[60] == scores[61] == 0
 
 
+def test_language_scores_count_every_word_and_pair(spark, prose):
+    rare = [" ".join(f"w{i}" for i in range(k, k + 20_000)) for k in range(0, 700_000, 20_000)]
+    texts, wanted = [*prose[:20], *rare, "a a b a a", "never seen"], [*prose[10:30], "a b a", None]
+    split = [[t.split() for t in part if t] for part in (texts, wanted)]
+    single, lead, pair = ([Counter(x for words in part for x in of(words)) for part in split] for of in (
+        lambda w: w, lambda w: ["", *w[:-1]], lambda w: zip(["", *w[:-1]], w)))
+    total, n_words = [sum(c.values()) for c in single], len(single[0] | single[1])
+    scale = total[1] / total[0]
+
+    def loss(words, k):
+        own = [Counter(x) if k == 0 else Counter() for x in (words, ["", *words[:-1]], zip(["", *words[:-1]], words))]
+        by, size, losses = (scale, total[0] - len(words), []) if k == 0 else (1, total[1], [])
+        for u, w in zip(["", *words[:-1]], words):
+            p = ((single[k][w] - own[0][w]) * by + 0.5) / (size * by + 0.5 * n_words)
+            losses.append(-np.log(((pair[k][u, w] - own[2][u, w]) * by + 50 * p) / ((lead[k][u] - own[1][u]) * by + 50)))
+        return np.mean(losses)
+
+    target = spark.createDataFrame([(t,) for t in wanted], "text string")
+    found = language_scores.cross_entropy_difference(documents(spark, texts), target).toPandas().set_index("doc_id").sort_index()
+    assert found["n_words"].tolist() == [len(words) for words in split[0]]
+    assert np.allclose(found["general_loss"], [loss(words, 0) for words in split[0]], rtol=1e-9)
+    assert np.allclose(found["target_loss"], [loss(words, 1) for words in split[0]], rtol=1e-9)
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day, tag = dt.datetime(2024, 1, 1), lambda t: [("ETag", t), ("X-Kept", "1")]
     rows = [  # invented archive records
