@@ -50,7 +50,7 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def check_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of every document and whether it passes the rules and is mostly content."""
     documents = _table(spark, folder, "documents")
-    return quality_rules.checked(documents, line_labels.fit(documents, _table(spark, folder, "labels")))
+    return quality_rules.checked(documents, line_labels.fit(documents, _table(spark, folder, "labels"), joined=True))
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -173,37 +173,52 @@ def forward_backward(evidence: np.ndarray, ties: np.ndarray, first: np.ndarray)
     return np.exp(ahead[:, 1] + behind[:, 1] - whole), pairs
 
 
-def fit(documents: DataFrame, labels: DataFrame, per_class: int = 2500, steps: int = 150, penalty: float = 1e-3) -> LineModel:
+def _joined(sample: DataFrame) -> DataFrame:
+    """The texts of ``sample`` (doc_id, text, label) dealt into longer ones, about two in each, as lists of parts."""
+    groups = max(1, sample.count() // 2)
+    part = F.struct(F.xxhash64(F.lit(7), "doc_id").alias("place"), "label", "text")
+    dealt = sample.groupBy(F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(groups)).alias("group"))
+    return dealt.agg(F.array_sort(F.collect_list(part)).alias("parts")).select("parts")
+
+
+def fit(
+    documents: DataFrame, labels: DataFrame, per_class: int = 2500, steps: int = 150, penalty: float = 1e-3, joined: bool = False
+) -> LineModel:
     """Learns from ``labels`` (doc_id, quality) outside the held-out fold.
 
     ``per_class`` bounds the documents of each label that are read for fitting.  A
-    document's label is taken for all of its lines.  With one class only, every line
-    gets that class; without labels, every line is good.
+    document's label is taken for all of its lines.  So labels never change within a
+    document; with ``joined``, documents are put together into longer texts first, from
+    which the model also learns how they change where a text mixes good and bad lines.
+    With one class only, every line gets that class; without labels, every line is good.
     """
-    sample = labelled_sample(documents, labels, "quality", per_class)
+    sample = labelled_sample(documents, labels, "quality", per_class).withColumn("text", F.coalesce("text", F.lit("")))
+    sample = _joined(sample) if joined else sample.select(F.array(F.struct("label", "text")).alias("parts"))
 
     @F.arrow_udf("array<array<float>>")
     def described(texts: pa.Array) -> pa.Array:
         found = ((lines.features, a, b) for lines in lines_of(texts) for a, b in zip(lines.first[:-1], lines.first[1:]))
         return pa.array([list(features[a:b]) for features, a, b in found], pa.list_(pa.list_(pa.float32())))
 
-    table = sample.select("label", described("text").alias("features")).toArrow()
-    known = table["label"].to_numpy()
-    if not len(known) or known.min() == known.max():
-        return LineModel((10.0 if not len(known) or known[0] else -10.0,) + (0.0,) * 24, ((0.0, 0.0), (0.0, 0.0)))
+    truths = F.flatten(F.transform("parts", lambda p: F.array_repeat(p["label"], F.size(F.split(p["text"], "\n")))))
+    table = sample.select(truths.alias("truth"), described(F.array_join("parts.text", "\n")).alias("features")).toArrow()
+    truth = table["truth"].combine_chunks().flatten().to_numpy()
+    if not len(truth) or truth.min() == truth.max():
+        return LineModel((10.0 if not len(truth) or truth[0] else -10.0,) + (0.0,) * 24, ((0.0, 0.0), (0.0, 0.0)))
     sizes = np.array([len(rows) for rows in table["features"]])
     flat = table["features"].combine_chunks().flatten().flatten().to_numpy()
     features = flat.reshape(sizes.sum(), -1).astype(np.float64)
-    first, truth = np.append(0, np.cumsum(sizes)), np.repeat(known, sizes)
+    first = np.append(0, np.cumsum(sizes))
     inner = np.ones(len(truth), bool)
     inner[first[:-1]] = False
-    seen = np.bincount(truth[inner], minlength=2)
+    inner = np.flatnonzero(inner)
+    seen = np.bincount(2 * truth[inner - 1] + truth[inner], minlength=4)
     weights, n = np.zeros(features.shape[1] + 4), len(sizes)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
         evidence = np.column_stack([np.zeros(len(truth)), features @ weights[:-4]])
         good, pairs = forward_backward(evidence, weights[-4:].reshape(2, 2), first)
-        slope = np.append((good - truth) @ features, (pairs - np.diag(seen)).ravel()) / n + penalty * weights
+        slope = np.append((good - truth) @ features, pairs.ravel() - seen) / n + penalty * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return LineModel(tuple(weights[:-4].tolist()), tuple(map(tuple, weights[-4:].reshape(2, 2).tolist())))

@@ -139,6 +139,21 @@ def test_quality_counts(spark):
     assert rows[0][1:6] == (12, 12, 2, 2, 12) and rows[0].base_failed and rows[1][1:6] == (0, 0, 0, 0, 0)
 
 
+def test_content_share_of_mixed_documents(spark, prose):
+    # Made-up lines: bad ones end in more exclamation marks, but not so that one line tells.
+    random, words = np.random.default_rng(6), " ".join(prose).split()
+
+    def lines(good):
+        marks = random.integers(0, 4, 12) if good else random.integers(2, 6, 12)
+        return "\n".join(" ".join(random.choice(words, 10)) + "!" * n for n in marks)
+
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
+    model = line_labels.fit(documents(spark, [lines(i % 2) for i in range(400)]), labels, joined=True)
+    mixed = documents(spark, [lines(i % 2) + "\n" + lines(1 - i % 2) for i in range(100)])
+    share = quality_rules.checked(mixed, model).toPandas()["content_share"]
+    assert (share - 0.5).abs().mean() < 0.15
+
+
 def test_secrets(spark, prose):
     # Invented credentials.
     known = [f"password = {hashlib.sha256(str(i).encode()).hexdigest()[:20]}" for i in range(40)]
