@@ -1,9 +1,9 @@
 """Joins documents whose sets of word n-grams are similar.
 
-A MinHash LSH forest proposes groups: each tree sorts the documents by a short
-signature, documents under one node of its prefix trie may be similar, and prefixes
-are shortened until pairs at the threshold meet in some tree with the wanted
-probability.  The n-gram sets of each group are then compared in full.
+Banded MinHash signatures propose groups: each tree labels a document with a few hash
+values, and documents that share a tree's prefix may be similar.  All trees use one
+prefix length, the longest at which a pair at the threshold meets in some tree with the
+wanted probability.  The n-gram sets of each group are then compared in full.
 """
 
 from functools import lru_cache
