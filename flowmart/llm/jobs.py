@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flowmart.llm import exact_duplicates, language_scores, line_labels, mixing, near_duplicates, packing, quality_rules, quality_scores, secrets, toxicity
+from flowmart.llm import exact_duplicates, language_scores, line_labels, mixing, near_duplicates, packing, quality_rules, quality_scores, secrets, simhash, token_alignment, toxicity
 from flowmart.llm.samples import held_out
 
 
@@ -13,6 +13,11 @@ def vocabulary_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def pieces_file() -> str:
+    """The sentencepiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -83,3 +88,15 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def score_conversational_language(spark: SparkSession, folder: str) -> DataFrame:
     """How much closer the language of every document is to conversations than to documents in general."""
     return language_scores.cross_entropy_difference(_table(spark, folder, "documents"), _table(spark, folder, "conversations"))
+
+
+def group_similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash of every document, and the smallest document of its group of near duplicates."""
+    groups = simhash.near_duplicate_groups(_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual these matches are."""
+    scored = token_alignment.score_links(_table(spark, folder, "documents"), vocabulary_file(), pieces_file())
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
