@@ -8,6 +8,7 @@ documents, the links tell which token of one vocabulary stands for which of the
 
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
@@ -24,15 +25,16 @@ from flowmart.llm.storage import stored
 #: A space between two other characters: neither tokenizer ever joins characters across it.
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 PART_CHARACTERS = 1 << 20
-REMEMBERED_LINKS = 2_000_000
+REMEMBERED_LINKS = 1_500_000
+TEXTS_AT_ONCE = 500
+WORDS_AT_ONCE = 10_000
 
 #: Most links whose counts are sent to every task at once.
 SHARED_LINKS = 1_000_000
 
 ALIGNED_FIELDS = ["n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links", "times"]
 ALIGNED = (
-    "struct<n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, groups_sha256: string,"
-    " links: array<bigint>, times: array<bigint>>"
+    "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, links array<bigint>, times array<bigint>"
 )
 
 
@@ -80,8 +82,6 @@ class Aligner:
 
     def _learn(self, words: list[str]) -> None:
         """Aligns all words at once, as if they were one text."""
-        if not words:
-            return
         firsts = [e.ids for e in self.first.encode_batch_fast([" " + word for word in words], add_special_tokens=False)]
         seconds = self.second.encode(words, num_threads=1)
         for k, second in enumerate(seconds):
@@ -140,7 +140,8 @@ class Aligner:
             self._forget()
         self.fresh: list[str] = []
         words = [list(map(self.known.__getitem__, self._words(text))) for text in texts]
-        self._learn(self.fresh)
+        for start in range(0, len(self.fresh), WORDS_AT_ONCE):
+            self._learn(self.fresh[start : start + WORDS_AT_ONCE])
         groups = ["".join(map(self.groups.__getitem__, own)) for own in words]
 
         sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -264,13 +265,17 @@ def align_tokens(documents: DataFrame, vocabulary_file: str, pieces_file: str) -
     with open(vocabulary_file, encoding="utf-8") as vocabulary, open(pieces_file, "rb") as pieces:
         models = documents.sparkSession.sparkContext.broadcast((vocabulary.read(), pieces.read()))
 
-    @F.arrow_udf(ALIGNED)
-    def aligned(texts: pa.Array) -> pa.Array:
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*models.value)
-        found = [_aligned(aligner, [t or "" for t in texts.slice(k, 1000).to_pylist()]) for k in range(0, len(texts), 1000)]
-        return pa.concat_arrays(found) if found else pa.array([], _aligned(aligner, []).type)
-
-    return documents.select("doc_id", aligned("text").alias("found")).select("doc_id", "found.*")
+        for batch in batches:
+            # Links take several times the space of their texts, so few texts' links are held at once.
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(first, TEXTS_AT_ONCE)
+                found = _aligned(aligner, [text or "" for text in part["text"].to_pylist()])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *found.flatten()], ["doc_id", *ALIGNED_FIELDS])
+
+    doc_id = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(aligned, f"doc_id {doc_id}, {ALIGNED}")
 
 
 def corpus_links(aligned: DataFrame, second_size: int) -> DataFrame:
