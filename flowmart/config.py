@@ -65,6 +65,9 @@ DISTRICT_TOLERANCE = 0.0002
 # Grid cell edge, in degrees, used to pair points with nearby outlines.
 SPATIAL_CELL = 0.01
 
+# First grid cell edge, in degrees, in which a counter looks for the nearest weather location.
+SITE_CELL = 0.1
+
 # Expected station-hours of the coverage audit: 5 x 365 x 24 x 23.
 EXPECTED_STATION_HOURS = 1007400
 

@@ -61,9 +61,26 @@ def is_autumn_repeat_hour(ts="ts") -> Column:
     )
 
 
+def hour_start(ts="ts") -> Column:
+    """The wall-clock timestamp with minutes and seconds cut off."""
+    t = _col(ts)
+    return t - F.make_dt_interval(mins=F.minute(t), secs=F.expr("extract(SECOND FROM {0})".format(_sql(ts))))
+
+
 def epoch_hours(ts="ts") -> Column:
-    """Whole hours between 1970-01-01 00:00 and a wall-clock timestamp."""
-    return F.expr("timestampdiff(HOUR, {0}, {1})".format(_EPOCH_NTZ, _sql(ts) if isinstance(ts, str) else ts))
+    """Whole hours between 1970-01-01 00:00 and a wall-clock timestamp.
+
+    Counted from the date and the clock, since differences of timestamps would
+    follow the clock changes of the session's time zone.
+    """
+    t = _col(ts)
+    return F.unix_date(F.to_date(t)).cast("bigint") * 24 + F.hour(t)
+
+
+def epoch_seconds(ts="ts") -> Column:
+    """Whole seconds between 1970-01-01 00:00 and a wall-clock timestamp."""
+    t = _col(ts)
+    return epoch_hours(t) * 3600 + F.minute(t) * 60 + F.second(t)
 
 
 def from_epoch_hours(hours) -> Column:
@@ -72,9 +89,8 @@ def from_epoch_hours(hours) -> Column:
 
 
 def ntz_to_instant(ts="ts") -> Column:
-    """Read a wall-clock timestamp as a UTC instant (``timestamp``), for event-time APIs."""
-    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(ts))
-    return F.timestamp_micros(micros)
+    """Read a wall-clock timestamp in whole seconds as a UTC instant (``timestamp``), for event-time APIs."""
+    return F.timestamp_seconds(epoch_seconds(ts))
 
 
 def instant_to_ntz(ts) -> Column:

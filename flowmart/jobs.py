@@ -16,7 +16,7 @@ from flowmart import config
 from flowmart.operators import series
 from flowmart.operators.keys import number_rows, preserve_keys
 from flowmart.operators.upsert import changed_since, high_water_mark_filter, upsert_by_key
-from flowmart.plans import analytics, clean, mart, quality, reports
+from flowmart.plans import analytics, clean, history, mart, quality, reports
 from flowmart.plans.warehouse import Warehouse, default_root, full_refresh, incremental_refresh
 from flowmart.sources import csv_mart
 from flowmart.sources.raw import RawTables, ingest_counter_readings, ingest_district_boundaries, ingest_weather_hourly
@@ -348,78 +348,69 @@ def weather_location_monthly_climate_job(spark, folder):
 # Star reports -------------------------------------------------------------
 
 
-def _whole_star(build: mart.WarehouseBuild) -> DataFrame:
-    return build.star
-
-
-def _report_year_star(build: mart.WarehouseBuild) -> DataFrame:
-    return build.star_of_year(config.REPORT_YEAR)
-
-
-def _calendar_star(build: mart.WarehouseBuild) -> DataFrame:
-    return build.calendar_star
-
-
-def _star_job(fn, star=_whole_star):
-    """A job for ``fn`` over as much of the star as it needs."""
+def _star_job(fn, *parts: str, year: int = None):
+    """A job for ``fn`` over the readings with the parts of the star that it reads."""
 
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(star(_build(spark, folder)))
+        return fn(_build(spark, folder).report_rows(*parts, year=year))
 
     job.__name__ = fn.__name__ + "_job"
     job.__doc__ = fn.__doc__
     return job
 
 
-report_rush_hour_directions_job = _star_job(reports.rush_hour_directions, _report_year_star)
-report_district_directions_job = _star_job(reports.district_directions, _report_year_star)
-report_station_traffic_map_job = _star_job(reports.station_traffic_map, _report_year_star)
-report_hourly_profile_job = _star_job(reports.hourly_profile)
-report_traffic_by_precipitation_job = _star_job(reports.traffic_by_precipitation)
-report_monthly_seasonality_job = _star_job(reports.monthly_seasonality, _calendar_star)
-report_monthly_trend_job = _star_job(reports.monthly_trend, _calendar_star)
-report_traffic_by_day_type_job = _star_job(reports.traffic_by_day_type, _report_year_star)
-report_traffic_by_temperature_job = _star_job(reports.traffic_by_temperature)
-top_districts_job = _star_job(reports.top_districts)
-cold_or_rain_average_job = _star_job(reports.cold_or_rain_average)
-direction_balance_job = _star_job(reports.direction_balance, _calendar_star)
-peak_hours_job = _star_job(reports.peak_hours, _calendar_star)
-weekend_average_job = _star_job(reports.weekend_average, _calendar_star)
+report_rush_hour_directions_job = _star_job(reports.rush_hour_directions, year=config.REPORT_YEAR)
+report_district_directions_job = _star_job(reports.district_directions, "place", year=config.REPORT_YEAR)
+report_station_traffic_map_job = _star_job(reports.station_traffic_map, "place", year=config.REPORT_YEAR)
+report_hourly_profile_job = _star_job(reports.hourly_profile, "place")
+report_traffic_by_precipitation_job = _star_job(reports.traffic_by_precipitation, "weather")
+report_monthly_seasonality_job = _star_job(reports.monthly_seasonality)
+report_monthly_trend_job = _star_job(reports.monthly_trend)
+report_traffic_by_day_type_job = _star_job(reports.traffic_by_day_type, "place", year=config.REPORT_YEAR)
+report_traffic_by_temperature_job = _star_job(reports.traffic_by_temperature, "weather")
+top_districts_job = _star_job(reports.top_districts, "place")
+cold_or_rain_average_job = _star_job(reports.cold_or_rain_average, "weather")
+direction_balance_job = _star_job(reports.direction_balance)
+peak_hours_job = _star_job(reports.peak_hours)
+weekend_average_job = _star_job(reports.weekend_average)
 yearly_trend_job = _star_job(reports.yearly_trend)
-district_weekend_shift_job = _star_job(reports.district_weekend_shift)
-district_share_by_year_job = _star_job(reports.district_share_by_year)
-district_daily_totals_job = _star_job(reports.district_daily_totals)
+district_weekend_shift_job = _star_job(reports.district_weekend_shift, "place")
+district_share_by_year_job = _star_job(reports.district_share_by_year, "place")
+district_daily_totals_job = _star_job(reports.district_daily_totals, "place")
 holiday_effect_by_hour_job = _star_job(reports.holiday_effect_by_hour)
-temperature_response_curve_job = _star_job(reports.temperature_response_curve)
-weather_by_hour_band_job = _star_job(reports.weather_by_hour_band)
+temperature_response_curve_job = _star_job(reports.temperature_response_curve, "weather")
+weather_by_hour_band_job = _star_job(reports.weather_by_hour_band, "weather")
 station_yearly_growth_job = _star_job(reports.station_yearly_growth)
 station_direction_balance_job = _star_job(reports.station_direction_balance)
 station_hour_profile_job = _star_job(reports.station_hour_profile)
-station_rank_within_district_job = _star_job(reports.station_rank_within_district)
-measure_summary_by_district_job = _star_job(reports.measure_summary_by_district)
-approx_stations_per_district_month_job = _star_job(reports.approx_stations_per_district_month)
-readings_without_weather_job = _star_job(reports.readings_without_weather)
-weather_effect_model_job = _star_job(analytics.weather_effect_model)
+station_rank_within_district_job = _star_job(reports.station_rank_within_district, "place")
+measure_summary_by_district_job = _star_job(reports.measure_summary_by_district, "place")
+approx_stations_per_district_month_job = _star_job(reports.approx_stations_per_district_month, "place")
+readings_without_weather_job = _star_job(reports.readings_without_weather, "weather")
+weather_effect_model_job = _star_job(analytics.weather_effect_model, "weather")
 station_profile_clusters_job = _star_job(analytics.station_profile_clusters)
-hourly_demand_forecast_job = _star_job(analytics.hourly_demand_forecast)
+hourly_demand_forecast_job = _star_job(analytics.hourly_demand_forecast, "weather")
 
 
-def rainy_day_trend_job(spark, folder):
-    """Yearly trend over facts on rainy dates."""
-    b = _build(spark, folder)
-    return reports.rainy_day_trend(b.star, b.dim_weather)
+densest_district_job = _star_job(reports.densest_district, "place")
 
 
-def densest_district_job(spark, folder):
-    """The district with the most passages per unit of area."""
+def rainy_day_trend_job(spark, folder):
+    """Yearly trend over facts on rainy dates."""
     b = _build(spark, folder)
-    return reports.densest_district(b.star, b.dim_district)
+    return reports.rainy_day_trend(b.report_rows(), b.dim_weather)
 
 
 def unmatched_stations_job(spark, folder):
     """Counters left without a district, with their traffic."""
     b = _build(spark, folder)
-    return reports.unmatched_stations(b.dim_station, b.star)
+    return reports.unmatched_stations(b.places, b.report_rows())
+
+
+def build_dashboard_extract_job(spark, folder):
+    """Build and store the flat table behind all dashboard sheets, replacing it whole."""
+    extract = reports.dashboard_extract(_build(spark, folder).report_rows("place", "weather"))
+    return _warehouse(spark, "extract").replace(extract, "mart", "dashboard_extract", ["year"]).select(*reports.EXTRACT_COLUMNS)
 
 
 # Audits -------------------------------------------------------------------
@@ -429,24 +420,55 @@ def audit_row_counts_job(spark, folder):
     """Rows of the raw readings, the raw weather and the built fact."""
     b = _build(spark, folder)
     count = lambda df, name: df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
-    return count(b.raw_readings, "raw_readings").unionByName(count(b.raw_weather, "raw_weather")).unionByName(count(b.fact, "fact_reading"))
+    facts = count(b.report_rows(), "fact_reading")
+    return count(b.raw_readings, "raw_readings").unionByName(count(b.raw_weather, "raw_weather")).unionByName(facts)
 
 
-def audit_station_activity_job(spark, folder):
-    """First and last reading date and fact count per counter, in first-date order."""
-    star = _build(spark, folder).star
-    per = star.groupBy("station").agg(
-        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("n_rows")
-    )
-    numbered = number_rows(per, [F.col("first_date").asc_nulls_last(), F.col("station")], "position")
-    return numbered.select(F.col("position").cast("int"), "station", "first_date", "last_date", "n_rows")
+audit_station_activity_job = _star_job(reports.station_activity)
+audit_data_coverage_job = _star_job(reports.data_coverage)
+
+
+# History and names ------------------------------------------------------------
 
 
-def audit_data_coverage_job(spark, folder, expected: int = config.EXPECTED_STATION_HOURS):
-    """Fact rows as a percentage of the expected station-hours, to two decimals."""
-    n = _build(spark, folder).fact.agg(F.count(F.lit(1)).alias("n_rows"))
-    pct = F.round(F.col("n_rows").cast("decimal(38,0)") * 100 / F.lit(expected).cast("decimal(38,0)"), 2)
-    return n.select("n_rows", F.lit(expected).cast("bigint").alias("expected"), pct.cast("double").alias("pct"))
+def reading_version_history_job(spark, folder):
+    """Every delivered version of each counter-hour, with the batches between which it was current."""
+    return history.reading_versions(clean.parse_readings(_readings(spark, folder)))
+
+
+def reconcile_incremental_load_job(spark, folder):
+    """Month by month, what readings loaded batch by batch lack against a full refresh."""
+    parsed = clean.parse_readings(_readings(spark, folder))
+    return history.reconcile_readings(clean.keep_latest_batch(parsed), history.incrementally_loaded(parsed))
+
+
+def station_name_variants_job(spark, folder):
+    """Counter names that differ only in case or outer white space."""
+    return quality.station_name_variants(_readings(spark, folder))
+
+
+def merge_station_names_job(spark, folder):
+    """Store the cleaned readings with each counter under one name; what merging changed, by counter."""
+    raw = _readings(spark, folder)
+    merged = quality.merge_station_names(clean.clean_readings(raw), quality.station_name_variants(raw))
+    return quality.merged_name_effects(_warehouse(spark, "merged").replace(merged, "ods", "merged_readings", ["is_replaced"]))
+
+
+def weather_revision_log_job(spark, folder):
+    """Every delivered version of weather hours that came with differing measures."""
+    return quality.weather_revision_log(RawTables(folder).weather(spark))
+
+
+def annual_average_daily_traffic_job(spark, folder):
+    """Annual average daily traffic per counter, not distorted by gaps."""
+    return analytics.annual_average_daily_traffic(clean.clean_readings(_readings(spark, folder)))
+
+
+def traffic_by_local_weather_job(spark, folder):
+    """Average passages per sky description by the weather location nearest to each counter."""
+    b = _build(spark, folder)
+    hours, _ = clean.flatten_weather_payloads(RawTables(folder).payloads(spark))
+    return analytics.traffic_by_local_weather(b.readings, b.places, hours)
 
 
 def stream_batch_quality_batch(spark, folder):

@@ -6,12 +6,15 @@ falls in exactly one cell, so an equi-join on the cell yields every
 candidate pair once, and only those pairs run the exact array test.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from flowmart import config
 from flowmart.functions.geometry import boundary_bbox, point_distance, point_matches_boundary
+from flowmart.session import checkpoint_dir
 
 
 def _cell(value, size):
@@ -71,3 +74,36 @@ def with_centre_distance(pairs: DataFrame, outlines: DataFrame, key: str = "dist
     return pairs.join(centres, key, "left").withColumn(
         "centre_distance", point_distance("lon", "lat", "centre_lon", "centre_lat")
     )
+
+
+def nearest_site_join(points: DataFrame, sites: DataFrame, cell: float = config.SITE_CELL) -> DataFrame:
+    """Left join of points (lat, lon) to the nearest site (site_lat, site_lon) by planar distance.
+
+    Ties go to the lower latitude, then longitude.  Points look for sites in their own grid
+    cell and the eight around it.  A site found no further away than a cell is wide is the
+    nearest, since all others lie beyond those cells; points without one go on with
+    cells twice as wide.  Points without coordinates, and all points if there is no site, get nulls.
+    """
+    spark = points.sparkSession
+    checkpoint_dir(spark)
+    finite = lambda lat, lon: F.greatest(F.abs(lat), F.abs(lon)) < float("inf")
+    sites = sites.select("site_lat", "site_lon").dropna().where(finite("site_lat", "site_lon")).distinct().checkpoint()
+    open_points = points.select("lat", "lon").dropna().where(finite("lat", "lon")).distinct().checkpoint()
+    found = []
+    around = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    if sites.isEmpty():
+        open_points = open_points.limit(0)
+    while not open_points.isEmpty():
+        near = open_points.select("lat", "lon", F.inline(around)).select(
+            "lat", "lon", (_cell(F.col("lon"), cell) + F.col("dx")).alias("cx"), (_cell(F.col("lat"), cell) + F.col("dy")).alias("cy")
+        )
+        placed = sites.withColumns({"cx": _cell(F.col("site_lon"), cell), "cy": _cell(F.col("site_lat"), cell)})
+        distance = point_distance("lon", "lat", "site_lon", "site_lat")
+        candidate = F.struct(distance.alias("distance"), "site_lat", "site_lon")
+        best = near.join(placed, ["cx", "cy"]).groupBy("lat", "lon").agg(F.min(candidate).alias("best"))
+        best = best.where(F.col("best.distance") <= cell).checkpoint()
+        found.append(best.select("lat", "lon", "best.site_lat", "best.site_lon"))
+        open_points = open_points.join(best, ["lat", "lon"], "left_anti").checkpoint()
+        cell *= 2
+    nearest = reduce(DataFrame.unionByName, found or [points.select("lat", "lon", "lat", "lon").toDF("lat", "lon", "site_lat", "site_lon").limit(0)])
+    return points.join(nearest, ["lat", "lon"], "left")

@@ -137,7 +137,7 @@ def star_from_readings(
     The weather join is on the exact timestamp and keeps readings without
     weather.
     """
-    stations = dim_station.join(broadcast_if_small(dim_district.select("district_id", "district")), "district_id", "left")
+    stations = dim_station.join(broadcast_if_small(dim_district.select("district_id", "district", "area")), "district_id", "left")
     weather = dim_weather.withColumnRenamed("ts", "weather_ts")
     named = readings.where(F.col("station").isNotNull())
     return (
@@ -175,7 +175,7 @@ def fact_from_star(star: DataFrame) -> DataFrame:
 
 def star_from_mart(fact, dim_date, dim_hour, dim_station, dim_district, dim_weather) -> DataFrame:
     """The same star as :func:`star_from_readings`, from stored mart tables."""
-    stations = dim_station.join(broadcast_if_small(dim_district.select("district_id", "district")), "district_id", "left")
+    stations = dim_station.join(broadcast_if_small(dim_district.select("district_id", "district", "area")), "district_id", "left")
     dates = dim_date.drop("year", "month") if "year" in fact.columns else dim_date
     return (
         fact.join(F.broadcast(dates), "date_id")
@@ -283,25 +283,36 @@ class WarehouseBuild:
             self.readings, self.dim_date, self.dim_hour, self.dim_station, self.dim_district, self.dim_weather
         )
 
-    def star_of_year(self, year: int) -> DataFrame:
-        """The star of one year: other years are left out before earlier deliveries are replaced."""
-        readings = clean.keep_latest_batch(self.parsed.where(F.year("ts") == year))
-        return star_from_readings(
-            readings, self.dim_date, self.dim_hour, self.dim_station, self.dim_district, self.dim_weather
-        )
-
     @cached_property
-    def calendar_star(self) -> DataFrame:
-        """Each named cleaned reading with its calendar attributes alone, which need no join."""
-        named = self.readings.where(F.col("station").isNotNull())
-        return named.withColumns(
+    def places(self) -> DataFrame:
+        """Each counter's position and district, with the district's area."""
+        located = self.nearest.select("station", "lat", "lon", "district")
+        return located.join(self.districts.select("district", "area"), "district", "left")
+
+    def report_rows(self, *parts: str, year: int = None) -> DataFrame:
+        """Each named cleaned reading with its calendar attributes and the ``parts`` a report reads.
+
+        "place" adds the counter's position and district, "weather" the weather of the hour;
+        what is not asked for is not built.  With ``year``, other years are left out before
+        earlier deliveries are replaced.
+        """
+        parsed = self.parsed if year is None else self.parsed.where(F.year("ts") == year)
+        rows = clean.keep_latest_batch(parsed).where(F.col("station").isNotNull()).withColumns(
             {
                 "year": F.year("date"),
                 "month": F.month("date"),
+                "day": F.dayofmonth("date"),
                 "is_weekend": weekend_flag("date"),
                 "is_holiday": holiday_flag("date", self.holidays),
+                "hour_band": hour_band("hour"),
             }
         )
+        if "place" in parts:
+            rows = rows.join(broadcast_if_small(self.places), "station", "left")
+        if "weather" in parts:
+            weather = broadcast_if_small(self.dim_weather.withColumnRenamed("ts", "weather_ts"))
+            rows = rows.join(weather, F.col("ts") == F.col("weather_ts"), "left").drop("weather_ts")
+        return rows
 
     @cached_property
     def fact(self) -> DataFrame:

@@ -6,10 +6,12 @@ anything; the cleaned layer decides separately what to keep.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from flowmart import config
 from flowmart.functions.position import parse_lat_lon
 from flowmart.functions.time import clock_time, in_window, is_autumn_repeat_hour, is_spring_gap_hour
+from flowmart.operators.keys import broadcast_if_small
 from flowmart.sources.raw import COUNTER_READINGS_SCHEMA
 
 RAW_COLUMNS = [f.name for f in COUNTER_READINGS_SCHEMA.fields]
@@ -132,6 +134,62 @@ def weather_missing_hours(raw_weather: DataFrame, start=config.WINDOW_START, end
     return missing.unionByName(empty)
 
 
+def station_name_variants(raw: DataFrame) -> DataFrame:
+    """Counter names that differ only in case or outer white space, with the name to merge them under.
+
+    That is the one with the most rows, on a tie the first in code-point order.  Accents,
+    inner white space and digits tell counters apart.  Names are counted first, so
+    a busy counter is one row from then on.
+    """
+    names = raw.where(F.col("colonnina").isNotNull()).groupBy(F.col("colonnina").alias("station")).agg(F.count(F.lit(1)).alias("n_rows"))
+    trimmed = F.regexp_replace("station", r"(?U)^\s+|\s+$", "")
+    # Upper case first: some letters have a lower case of their own only from there.
+    alike = Window.partitionBy(F.lower(F.upper(trimmed)))
+    main = F.first("station").over(alike.orderBy(F.desc("n_rows"), "station"))
+    grouped = names.select("station", main.alias("main_name"), "n_rows", F.count(F.lit(1)).over(alike).alias("n_names"))
+    return grouped.where("n_names > 1").drop("n_names")
+
+
+def merge_station_names(readings: DataFrame, variants: DataFrame) -> DataFrame:
+    """Cleaned readings with each counter under its main name, ``given_name`` as delivered.
+
+    ``is_replaced`` marks the readings that a later batch delivered again under another
+    spelling; without them the rest are the cleaned readings of the merged counters.
+    """
+    named = broadcast_if_small(variants.select("station", "main_name"))
+    merged = readings.join(named, "station", "left").withColumnRenamed("station", "given_name")
+    merged = merged.withColumn("station", F.coalesce("main_name", "given_name")).drop("main_name")
+    latest = F.max("load_batch").over(Window.partitionBy("ts", "station"))
+    return merged.withColumn("is_replaced", F.col("station").isNotNull() & (F.col("load_batch") < latest))
+
+
+def merged_name_effects(merged: DataFrame) -> DataFrame:
+    """Per counter: spellings, rows and passages it now has, and the rows that merging replaced."""
+    kept = ~F.col("is_replaced")
+    return merged.where(F.col("station").isNotNull()).groupBy("station").agg(
+        F.count_distinct(F.when(kept, F.col("given_name"))).alias("n_names"),
+        F.count_if(kept).alias("n_rows"),
+        F.sum(F.when(kept, F.col("total"))).alias("sum_total"),
+        F.count_if(~kept).alias("n_dropped"),
+    )
+
+
+def weather_revision_log(weather: DataFrame) -> DataFrame:
+    """Every delivered version of weather hours that came with differing measures.
+
+    ``is_kept`` marks the version the cleaned weather keeps, and ``is_clock_repeat`` the autumn
+    hour that two real hours share, where differing rows need not be a revision.
+    """
+    measures = ["temperature_2m", "apparent_temperature", "weather_code"]
+    versions = weather.groupBy("time", *measures).agg(F.count(F.lit(1)).alias("n_copies"))
+    hour = Window.partitionBy("time")
+    value = F.struct(*measures)
+    marked = versions.withColumns({"n_versions": F.count(F.lit(1)).over(hour), "is_kept": value == F.max(value).over(hour)})
+    return marked.where("n_versions > 1").select(
+        "time", *measures, "n_copies", "is_kept", is_autumn_repeat_hour("time").alias("is_clock_repeat")
+    )
+
+
 # Reference SQL (DuckDB, over the raw tables as views named after them) for
 # four of the checks above; tests compare them with the Spark results.
 

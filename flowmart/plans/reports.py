@@ -14,6 +14,15 @@ from pyspark.sql.window import Window
 from flowmart import config
 from flowmart.functions.calendar import day_type
 from flowmart.functions.labels import is_rain, precipitation_group
+from flowmart.operators.keys import number_rows
+
+
+EXTRACT_COLUMNS = [
+    "date", "year", "month", "day", "is_weekend", "is_holiday", "day_type", "hour", "hour_band",
+    "station", "lat", "lon", "district", "area",
+    "temperature", "apparent_temperature", "weather_code", "description", "temperature_band", "precipitation",
+    "inbound", "outbound", "total",
+]
 
 
 def unpivot_measures(df: DataFrame, ids, measures) -> DataFrame:
@@ -112,7 +121,7 @@ def cold_or_rain_average(star: DataFrame) -> DataFrame:
 
     One pass computes all four conditions; facts without weather are neither.
     """
-    has_weather = F.col("weather_id").isNotNull()
+    has_weather = F.col("description").isNotNull()
     cold = has_weather & F.coalesce(F.col("temperature_band") == config.COLD, F.lit(False))
     rain = has_weather & is_rain("description")
     conditions = {"cold": cold, "rain": rain, "cold_and_rain": cold & rain, "cold_or_rain": cold | rain}
@@ -175,7 +184,7 @@ def yearly_trend(star: DataFrame) -> DataFrame:
     per_year = star.groupBy("year").agg(
         F.sum("total").alias("sum_total"),
         F.avg("total").alias("avg_total"),
-        F.count_distinct("station_id").alias("n_stations"),
+        F.count_distinct("station").alias("n_stations"),
     )
     return _with_yoy(per_year, []).select("year", "sum_total", "avg_total", "n_stations", "yoy_pct")
 
@@ -195,12 +204,11 @@ def rainy_day_trend(star: DataFrame, dim_weather: DataFrame) -> DataFrame:
     return yearly_trend(on_rainy)
 
 
-def densest_district(star: DataFrame, dim_district: DataFrame, k: int = 1) -> DataFrame:
+def densest_district(star: DataFrame, k: int = 1) -> DataFrame:
     """The k districts with the most passages per square degree of area."""
-    sums = star.where(F.col("district").isNotNull()).groupBy("district_id").agg(F.sum("total").alias("sum_total"))
-    with_area = sums.join(dim_district.select("district_id", "district", "area"), "district_id")
+    sums = star.where(F.col("district").isNotNull()).groupBy("district", "area").agg(F.sum("total").alias("sum_total"))
     density = F.when(F.col("area") != 0, F.col("sum_total") / F.col("area"))
-    dens = with_area.withColumn("density", density.cast("double"))
+    dens = sums.withColumn("density", density.cast("double"))
     top = _top_k(dens, [F.col("density").desc_nulls_last(), F.col("district").asc()], k)
     return top.select("position", "district", "sum_total", "area", "density")
 
@@ -237,7 +245,7 @@ def district_daily_totals(star: DataFrame) -> DataFrame:
         F.sum("outbound").alias("sum_outbound"),
         F.sum("total").alias("sum_total"),
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("station_id").alias("n_stations"),
+        F.count_distinct("station").alias("n_stations"),
     )
 
 
@@ -328,18 +336,16 @@ def measure_summary_by_district(star: DataFrame) -> DataFrame:
 def approx_stations_per_district_month(star: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct active counters per district and month (HyperLogLog++)."""
     return star.groupBy("district", F.trunc("date", "month").alias("month_start")).agg(
-        F.approx_count_distinct("station_id", rsd).cast("bigint").alias("n_stations"),
+        F.approx_count_distinct("station", rsd).cast("bigint").alias("n_stations"),
         F.count(F.lit(1)).alias("n_rows"),
     )
 
 
-def unmatched_stations(dim_station: DataFrame, star: DataFrame) -> DataFrame:
+def unmatched_stations(places: DataFrame, facts: DataFrame) -> DataFrame:
     """Counters without a district, with their fact count and traffic."""
-    unmatched = dim_station.where(F.col("district_id").isNull())
-    traffic = star.where(F.col("district_id").isNull()).groupBy("station_id").agg(
-        F.count(F.lit(1)).alias("n_facts"), F.sum("total").alias("sum_total")
-    )
-    return unmatched.join(traffic, "station_id", "left").select(
+    unmatched = places.where(F.col("district").isNull()).select("station", "lat", "lon")
+    traffic = facts.groupBy("station").agg(F.count(F.lit(1)).alias("n_facts"), F.sum("total").alias("sum_total"))
+    return unmatched.join(traffic, "station", "left").select(
         "station",
         "lat",
         "lon",
@@ -348,6 +354,33 @@ def unmatched_stations(dim_station: DataFrame, star: DataFrame) -> DataFrame:
     )
 
 
+def station_activity(facts: DataFrame) -> DataFrame:
+    """Each counter's first and last reading date and fact count, in first-date order."""
+    per = facts.groupBy("station").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("n_rows")
+    )
+    numbered = number_rows(per, [F.col("first_date").asc_nulls_last(), F.col("station")], "position")
+    return numbered.select(F.col("position").cast("int"), "station", "first_date", "last_date", "n_rows")
+
+
+def data_coverage(facts: DataFrame, expected: int = config.EXPECTED_STATION_HOURS) -> DataFrame:
+    """Fact rows as a percentage of the expected station-hours, to two decimals."""
+    pct = F.round(F.col("n_rows").cast("decimal(38,0)") * 100 / F.lit(expected).cast("decimal(38,0)"), 2)
+    return facts.agg(F.count(F.lit(1)).alias("n_rows")).select(
+        "n_rows", F.lit(expected).cast("bigint").alias("expected"), pct.cast("double").alias("pct")
+    )
+
+
+def dashboard_extract(star: DataFrame) -> DataFrame:
+    """The flat table behind all dashboard sheets: every fact with what its keys point to.
+
+    Facts without weather or district keep nulls there.  The reports of this module that
+    use no other columns give the same result on the stored extract as on the star.
+    """
+    labelled = star.withColumns({"day_type": day_type(), "precipitation": precipitation_group("description")})
+    return labelled.select(*EXTRACT_COLUMNS)
+
+
 def readings_without_weather(star: DataFrame) -> DataFrame:
     """Facts that found no weather hour, by year and reason."""
     off_hour = (F.minute("ts") != 0) | (F.second("ts") != 0)

@@ -6,7 +6,10 @@ comma-separated text (the flattened weather file) and JSON (district
 outlines) are accepted.
 """
 
+import csv
+import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,10 +87,21 @@ WEATHER_PAYLOADS_SCHEMA = T.StructType(
 )
 
 
+# How published text exports are written: quotes inside quoted fields are doubled.
+EXPORT_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "mode": "FAILFAST"}
+
+# Local files are named with one or three slashes after the scheme.
+LOCAL_PREFIX = ("^file:/+", "file:/")
+
+
 class MissingColumnError(ValueError):
     """A feed lacks a declared column."""
 
 
+class MissingSourceError(FileNotFoundError):
+    """A source file is not there."""
+
+
 def _check_columns(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> None:
     # Parquet footers carry the file schema; reading them is metadata only.
     if fmt != "parquet":
@@ -111,21 +125,69 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, **opti
     raise ValueError("unknown format " + fmt)
 
 
+def _text_files(spark: SparkSession, path: str) -> list:
+    """The data files that a path, folder or pattern names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status for status in fs.globStatus(hadoop_path(path)) or []]
+    found = [inner for status in found for inner in (fs.listStatus(status.getPath()) if status.isDirectory() else [status])]
+    files = [status.getPath() for status in found if status.isFile() and status.getPath().getName()[0] not in "_."]
+    if not files:
+        raise MissingSourceError("no files at " + path)
+    return files
+
+
+def _header(spark: SparkSession, file, sep: str) -> tuple:
+    """Column names in the first line of a text file."""
+    jvm = spark.sparkContext._jvm
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
+    line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    stream.close()
+    return tuple(next(csv.reader([(line or "").lstrip("\ufeff")], delimiter=sep), ()))
+
+
 def read_counter_readings(spark: SparkSession, path: str, fmt: str = "parquet", load_batch: int = None) -> DataFrame:
     """Counter export: one row per delivered reading, exactly as delivered.
 
-    Text exports are matched by column name, in any order; they carry no arrival
-    batch, so ``load_batch`` gives it.
+    Text exports carry no arrival batch, so ``load_batch`` gives it; see
+    :func:`read_counter_exports`.
     """
     if fmt not in ("csv", "tsv"):
         return _read(spark, path, COUNTER_READINGS_SCHEMA, fmt)
-    rows = spark.read.option("header", True).option("sep", "\t" if fmt == "tsv" else ",").csv(path)
-    if load_batch is not None:
-        rows = rows.withColumn("load_batch", F.lit(load_batch))
-    missing = [f.name for f in COUNTER_READINGS_SCHEMA.fields if f.name not in rows.columns]
-    if missing:
-        raise MissingColumnError("{0} lacks declared columns {1}".format(path, missing))
-    return rows.select(*[F.col(f.name).cast(f.dataType) for f in COUNTER_READINGS_SCHEMA.fields])
+    return read_counter_exports(spark, {load_batch: path}, "\t" if fmt == "tsv" else ",")
+
+
+def read_counter_exports(spark: SparkSession, exports: dict, sep: str = "\t") -> DataFrame:
+    """The published text exports of several arrival batches, given as {batch number: path}.
+
+    Columns are matched by name, each file by its own header, since their order differs
+    between deliveries; further columns are left out.  A batch number of None is read from
+    the files.  Fields may be quoted and then hold tabs, doubled quotes and line breaks,
+    so a file is read by one task.  Empty fields are null, and a count that is no number
+    stops the read.
+    """
+    files = [(file, batch) for batch, path in exports.items() for file in _text_files(spark, path)]
+    by_header = {}
+    for file, batch in files:
+        by_header.setdefault((_header(spark, file, sep), batch is None), []).append(file.toString())
+    declared = {f.name: f.dataType for f in COUNTER_READINGS_SCHEMA.fields}
+    # One row per file that was just listed here.
+    batches = [(re.sub(*LOCAL_PREFIX, file.toUri().toString()), batch) for file, batch in files]
+    batches = F.broadcast(spark.createDataFrame(batches, "file string, given_batch int"))
+    parts = []
+    for (names, own_batch), paths in by_header.items():
+        missing = [name for name in declared if name not in names and (own_batch or name != "load_batch")]
+        if missing:
+            raise MissingColumnError("{0} lacks declared columns {1}".format(paths[0], missing))
+        schema = T.StructType([T.StructField(name, declared.get(name, T.StringType())) for name in names])
+        rows = spark.read.schema(schema).options(**EXPORT_OPTIONS, sep=sep).csv(paths)
+        if not own_batch:
+            file = F.regexp_replace("_metadata.file_path", *LOCAL_PREFIX)
+            rows = rows.withColumn("file", file).drop("load_batch").join(batches, "file")
+            rows = rows.withColumnRenamed("given_batch", "load_batch")
+        text = [name for name, kind in declared.items() if isinstance(kind, T.StringType)]
+        parts.append(rows.withColumns({name: F.nullif(F.col(name), F.lit("")) for name in text}).select(*declared))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_weather_hourly(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from flowmart.functions.time import epoch_seconds, hour_start
 from flowmart.plans import clean, quality
 from flowmart.plans.warehouse import Warehouse, incremental_refresh
 from flowmart.streaming.runner import batch_path, event_time, latest_batch_below, wall_clock, write_batch
@@ -97,38 +98,37 @@ def read_hourly_city_totals(spark: SparkSession, out: str, checkpoint: str = Non
 
 
 def late_rows_writer(stream: DataFrame, out: str, state_root: str, lateness_hours: int = LATENESS_HOURS) -> DataStreamWriter:
-    """Per arrival batch: rows, rows too late for the hourly totals, and the watermark applied.
+    """Per arrival batch: rows read, rows too late for the hourly totals, and the watermark applied.
 
     Uses the same rule as :func:`hourly_city_totals_writer`: the watermark
     for a batch is the newest reading of all earlier batches minus
     ``lateness_hours`` (none before the first), and a row is late when its
-    clock hour ends at or before it.  The newest reading so far is the only
+    clock hour ends at or before it.  Readings outside the reporting window do not
+    count, but a batch that holds no others still has its row.  The newest reading so far is the only
     state, kept per micro-batch under ``state_root``.
     """
-    rows = clean.parse_readings(stream).select("ts", "load_batch")
 
     def count(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        per_hour = clean.parse_readings(batch).groupBy("load_batch", hour_start("ts").alias("hour_start")).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.max("ts").alias("max_ts")
+        )
+        arrived = batch.select("load_batch").distinct().join(per_hour, "load_batch", "left").persist()
         newest = _previous_state(spark, state_root, batch_id, _MAX_STATE).agg(F.max("max_ts")).first()[0]
         results = []
-        for load_batch in _arrival_batches(batch):
-            watermark = F.lit(newest).cast("timestamp_ntz") - F.expr("INTERVAL {0} HOURS".format(lateness_hours))
-            hour_end = F.date_trunc("hour", "ts") + F.expr("INTERVAL 1 HOUR")
-            late = F.when(hour_end <= watermark, 1).otherwise(0) if newest is not None else F.lit(0)
-            row = batch.where(F.col("load_batch") == load_batch).agg(
-                F.count(F.lit(1)).alias("n_rows"), F.sum(late).alias("n_late"), F.max("ts").alias("max_ts")
-            ).first()
-            applied = None if newest is None else newest - _dt.timedelta(hours=lateness_hours)
-            results.append((load_batch, row["n_rows"], row["n_late"] or 0, applied))
-            if row["max_ts"] is not None and (newest is None or row["max_ts"] > newest):
-                newest = row["max_ts"]
-        schema = "load_batch int, n_rows bigint, n_late bigint, watermark timestamp_ntz"
+        for load_batch in _arrival_batches(arrived):
+            watermark = None if newest is None else newest - _dt.timedelta(hours=lateness_hours)
+            hour_end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
+            late = F.when(hour_end <= F.lit(watermark).cast("timestamp_ntz"), F.col("n_rows"))
+            row = arrived.where(F.col("load_batch") == load_batch).agg(F.sum("n_rows"), F.sum(late), F.max("max_ts")).first()
+            results.append((load_batch, row[0] or 0, row[1] or 0, watermark))
+            newest = max(filter(None, [newest, row[2]]), default=None)
+        schema = "load_batch int, n_read bigint, n_dropped bigint, watermark timestamp_ntz"
         write_batch(spark.createDataFrame(results, schema).coalesce(1), out, batch_id)
         write_batch(spark.createDataFrame([(newest,)], _MAX_STATE).coalesce(1), state_root, batch_id)
-        batch.unpersist()
+        arrived.unpersist()
 
-    return rows.writeStream.foreachBatch(count)
+    return stream.writeStream.foreachBatch(count)
 
 
 # Silence alerts -------------------------------------------------------------
@@ -158,14 +158,15 @@ def silence_alerts_writer(stream: DataFrame, out: str, state_root: str, silence_
             state = state.persist()
             kept.append(state)
             newest = state.agg(F.max("last_ts")).first()[0]
-            silent = F.timestamp_diff("SECOND", F.col("last_ts"), F.lit(newest).cast("timestamp_ntz")) > silence_hours * 3600
+            silence = epoch_seconds(F.lit(newest).cast("timestamp_ntz")) - epoch_seconds("last_ts")
+            silent = silence > silence_hours * 3600
             fresh = silent & (F.col("alerted_ts").isNull() | (F.col("alerted_ts") != F.col("last_ts")))
             alerts.append(
                 state.where(fresh).select(
                     F.lit(load_batch).cast("int").alias("load_batch"),
                     "station",
                     "last_ts",
-                    F.timestamp_diff("HOUR", F.col("last_ts"), F.lit(newest).cast("timestamp_ntz")).alias("silent_hours"),
+                    F.floor(silence / 3600).alias("silent_hours"),
                 )
             )
             state = state.withColumn("alerted_ts", F.when(fresh, F.col("last_ts")).otherwise(F.col("alerted_ts")))
@@ -212,7 +213,7 @@ def read_batch_quality(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_late_rows(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select("load_batch", "n_rows", "n_late", "watermark")
+    return spark.read.parquet(out).select("load_batch", "n_read", "n_dropped", "watermark")
 
 
 # Warehouse load -------------------------------------------------------------

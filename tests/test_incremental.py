@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowmart import jobs
-from flowmart.plans import warehouse
+from flowmart.plans import clean, history, warehouse
 from flowmart.sources.raw import RawTables
 
 T = dt.datetime
@@ -50,8 +50,11 @@ def test_folds_keep_only_strictly_newer_rows_and_replace_by_key(spark, small_fol
         stored = [r for r in stored if (r[0], r[1]) not in keys] + delta
     expected = sorted(stored, key=repr)
 
+    raw_readings = RawTables(folder).readings(spark)
     got = jobs.incremental_refresh_warehouse_job(spark, folder)
     assert sorted((tuple(r) for r in got.collect()), key=repr) == expected
+    at_once = history.incrementally_loaded(clean.parse_readings(raw_readings)).select(*got.columns)
+    assert sorted((tuple(r) for r in at_once.collect()), key=repr) == expected
 
 
 def test_a_fold_stopped_at_every_write_ends_as_if_undisturbed(spark, small_folder, tmp_path, monkeypatch):
