@@ -68,6 +68,9 @@ SPATIAL_CELL = 0.01
 # First grid cell edge, in degrees, in which a counter looks for the nearest weather location.
 SITE_CELL = 0.1
 
+# Days after which an earlier day counts half in the demand forecast.
+FORECAST_HALF_LIFE = 28
+
 # Expected station-hours of the coverage audit: 5 x 365 x 24 x 23.
 EXPECTED_STATION_HOURS = 1007400
 

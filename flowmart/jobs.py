@@ -16,7 +16,7 @@ from flowmart import config
 from flowmart.operators import series
 from flowmart.operators.keys import number_rows, preserve_keys
 from flowmart.operators.upsert import changed_since, high_water_mark_filter, upsert_by_key
-from flowmart.plans import analytics, clean, history, mart, quality, reports
+from flowmart.plans import analytics, clean, history, mart, quality, reports, validation
 from flowmart.plans.warehouse import Warehouse, default_root, full_refresh, incremental_refresh
 from flowmart.sources import csv_mart
 from flowmart.sources.raw import RawTables, ingest_counter_readings, ingest_district_boundaries, ingest_weather_hourly
@@ -200,6 +200,14 @@ def reload_mart_csv_job(spark: SparkSession, folder: str) -> DataFrame:
     return csv_mart.compare_reloaded(wh, wh.root + "/export")
 
 
+def validate_mart_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh, then check the mart's keys and links and export it if they hold."""
+    raw = RawTables(folder)
+    wh = _warehouse(spark, "validate")
+    full_refresh(wh, raw.readings(spark), raw.weather(spark), raw.districts(spark))
+    return validation.export_if_valid(wh, wh.root + "/export")
+
+
 # Incremental ---------------------------------------------------------------
 
 
@@ -389,7 +397,21 @@ approx_stations_per_district_month_job = _star_job(reports.approx_stations_per_d
 readings_without_weather_job = _star_job(reports.readings_without_weather, "weather")
 weather_effect_model_job = _star_job(analytics.weather_effect_model, "weather")
 station_profile_clusters_job = _star_job(analytics.station_profile_clusters)
-hourly_demand_forecast_job = _star_job(analytics.hourly_demand_forecast, "weather")
+like_for_like_trend_job = _star_job(reports.like_for_like_trend, "weather")
+
+
+def hourly_demand_forecast_job(spark, folder):
+    """Each counter's expected hourly passages on the day after its last reading."""
+    b = _build(spark, folder)
+    return analytics.hourly_demand_forecast(b.readings, b.weather)
+
+
+def forecast_backtest_job(spark, folder):
+    """Per counter and month of the report year, how far the forecast was off."""
+    b = _build(spark, folder)
+    return analytics.forecast_backtest(b.readings, b.weather)
+
+
 
 
 densest_district_job = _star_job(reports.densest_district, "place")

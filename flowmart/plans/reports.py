@@ -189,6 +189,29 @@ def yearly_trend(star: DataFrame) -> DataFrame:
     return _with_yoy(per_year, []).select("year", "sum_total", "avg_total", "n_stations", "yoy_pct")
 
 
+def like_for_like_trend(star: DataFrame) -> DataFrame:
+    """Yearly change of traffic against like hours of the year before.
+
+    Hours are alike in counter, month, hour of day, day type, sky and temperature band, so new
+    counters, gaps and weather do not pass for growth.  Rows without a like one count only in ``matched_pct``.
+    """
+    alike = ["station", "month", "hour", "day_type", "description", "temperature_band"]
+    rows = star.where(F.col("total").isNotNull() & F.col("description").isNotNull()).withColumn("day_type", day_type())
+    groups = rows.groupBy("year", *alike).agg(F.count(F.lit(1)).alias("n"), F.sum("total").alias("sum_total"))
+    earlier = Window.partitionBy(*alike).orderBy("year").rangeBetween(-1, -1)
+    average = F.max(F.col("sum_total") / F.col("n")).over(earlier)
+    groups = groups.withColumn("expected", average * F.col("n"))
+    matched = F.col("expected").isNotNull()
+    years = groups.groupBy("year").agg(
+        F.sum(F.when(matched, F.col("n"))).alias("n_rows"),
+        (F.sum(F.when(matched, F.col("n"))) / F.sum("n") * 100).alias("matched_pct"),
+        F.sum(F.when(matched, F.col("sum_total"))).alias("actual_total"),
+        F.sum("expected").alias("expected_total"),
+    )
+    change = F.when(F.col("expected_total") != 0, (F.col("actual_total") - F.col("expected_total")) / F.col("expected_total") * 100)
+    return years.where("n_rows > 0").withColumn("change_pct", change)
+
+
 def rainy_dates(dim_weather: DataFrame) -> DataFrame:
     """Dates with at least one hour of rain, showers or storm."""
     return dim_weather.where(is_rain("description")).select(F.to_date("ts").alias("date")).distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flowmart.functions.time import epoch_hours, epoch_seconds, hour_start, ntz_to_instant
 from flowmart.operators.spatial import nearest_site_join
-from flowmart.plans import analytics, clean, history, quality
+from flowmart.plans import analytics, clean, history, quality, reports
 from flowmart.sources.raw import COUNTER_READINGS_SCHEMA
 from flowmart.streaming.district_totals import DistrictTotals
 from flowmart.streaming.runner import process_available, readings_stream
@@ -164,3 +164,43 @@ def test_clock_arithmetic_ignores_the_session_time_zone(spark, zone):
     for ts, start, hours, seconds, instant in rows:
         since = int((ts - dt.datetime(1970, 1, 1)).total_seconds())
         assert (start, hours, seconds, instant) == (ts.replace(minute=0, second=0), since // 3600, since, since)
+
+
+def test_forecast_follows_holidays_rain_and_recent_weeks(spark):
+    """Made-up traffic: 100 an hour on working days, 40 on days off, half of it in rain, and twice as much from December on."""
+    off = {dt.date(2024, 11, 1), dt.date(2024, 12, 25), dt.date(2024, 12, 26), dt.date(2025, 1, 1)}
+    days = [dt.date(2024, 9, 2) + dt.timedelta(days=d) for d in range(121)]
+    wet = lambda day, hour: (day.toordinal() * 7 + hour) % 5 == 0
+    rows, weather = [], []
+    for day in days + [dt.date(2025, 1, 1)]:
+        for hour in (8, 9):
+            level = (40 if day in off or day.weekday() > 4 else 100) * (2 if day.month == 12 else 1)
+            ts = dt.datetime(day.year, day.month, day.day, hour)
+            weather.append((ts, 61 if wet(day, hour) else 0))
+            if day in days:
+                rows.append((ts, day, hour, "a", level // 2 if wet(day, hour) else level))
+    readings = spark.createDataFrame(rows, "ts timestamp_ntz, date date, hour int, station string, total bigint")
+    sky = spark.createDataFrame(weather, "ts timestamp_ntz, weather_code int")
+    found = {r.hour: r for r in analytics.hourly_demand_forecast(readings, sky).collect()}
+    assert days[-1] == dt.date(2024, 12, 31) and set(found) == {8, 9}
+    for hour, row in found.items():
+        # New Year is a day off: nearer to 80 or, in rain, 40 than to a working day's level or September's.
+        assert row.forecast_date == dt.date(2025, 1, 1) and row.n_history == 37
+        assert abs(row.forecast_total - (40 if wet(row.forecast_date, hour) else 80)) < 22
+    backtest = analytics.forecast_backtest(readings, sky, 2024).collect()
+    assert sum(r.n_hours for r in backtest) == 2 * (121 - 7) and all(r.forecast_error is not None for r in backtest)
+
+    cut = analytics.demand_forecasts(analytics.hourly_traffic(readings.where("date < '2024-12-02'")), sky)
+    whole = analytics.demand_forecasts(analytics.hourly_traffic(readings), sky).where("date < '2024-12-02'")
+    assert sorted(map(tuple, cut.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
+
+
+def test_like_hours_are_compared_with_the_year_before(spark):
+    schema = "year int, month int, hour int, station string, total bigint, is_weekend int, is_holiday int, description string, temperature_band string"
+    sunny, rainy = ("Cielo Sereno", "Mite"), ("Pioggia", "Mite")
+    rows = [
+        (2022, 5, 8, "a", 10, 0, 0, *sunny), (2022, 5, 8, "a", 20, 0, 0, *sunny), (2023, 5, 8, "a", 30, 0, 0, *sunny), (2023, 5, 8, "a", 9, 0, 0, *rainy),
+        (2023, 5, 8, "new", 99, 0, 0, *sunny), (2023, 5, 8, "a", 7, 1, 0, *sunny), (2023, 5, 8, "a", None, 0, 0, *sunny), (2023, 5, 8, "a", 5, 0, 0, None, None),
+        (2025, 5, 8, "a", 50, 0, 0, *sunny),  # two years later
+    ]
+    assert [tuple(r) for r in reports.like_for_like_trend(spark.createDataFrame(rows, schema)).collect()] == [(2023, 1, 25.0, 30, 15.0, 100.0)]

@@ -3,8 +3,10 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowmart.plans.refresh import SourceFiles, refresh_from_files
+from flowmart.plans.validation import InvalidMartError, check_mart, export_if_valid
 from flowmart.plans.warehouse import MART_TABLES, ODS_TABLES, Warehouse
 from flowmart.sources.csv_mart import read_mart_csv
 from flowmart.sources.raw import MissingColumnError, MissingSourceError
@@ -57,3 +59,29 @@ def test_refresh_from_source_files(spark, sources, tmp_path):
         with pytest.raises(error):
             refresh_from_files(warehouse, files, export)
     assert sorted(str(path) for path in (tmp_path / "warehouse").rglob("*")) == before
+
+
+def test_a_mart_with_faults_is_not_exported(spark, sources, tmp_path):
+    warehouse, export = Warehouse(spark, str(tmp_path / "warehouse")), str(tmp_path / "export")
+    refresh_from_files(warehouse, sources, export)
+    checks = {(r.check_type, r.table_name, r.key_columns): tuple(r)[3:] for r in export_if_valid(warehouse, export).collect()}
+    assert len(checks) == 11 and not any(failed for _, _, failed in checks.values())
+    assert checks["link", "fact_reading", "weather_id"] == (2, 1, 0) and checks["link", "dim_station", "district_id"] == (2, 1, 0)
+
+    facts, stations = warehouse.read("mart", "fact_reading"), warehouse.read("mart", "dim_station")
+    exported = sorted((str(path), path.stat().st_mtime_ns) for path in (tmp_path / "export").rglob("*"))
+    # Repeated readings are fine; a repeated counter and a reading of an unknown hour are not.
+    warehouse.replace(facts.union(facts), "mart", "fact_reading")
+    found = {(r.check_type, r.table_name): r.n_failed for r in check_mart(warehouse).where("check_type = 'unique'").collect()}
+    assert found["unique", "fact_reading"] == 4
+    for name, table, message in (
+        ("dim_station", stations.union(stations.limit(1)), "unique dim_station"),
+        ("fact_reading", facts.withColumn("hour_id", F.lit(99).cast("bigint")), r"link fact_reading \(hour_id\)"),
+        ("fact_reading", facts.withColumn("date_id", F.lit(None).cast("bigint")), r"link fact_reading \(date_id\)"),
+    ):
+        earlier = warehouse.read("mart", name)
+        warehouse.replace(table, "mart", name)
+        with pytest.raises(InvalidMartError, match=message):
+            export_if_valid(warehouse, export)
+        warehouse.replace(earlier, "mart", name)
+    assert sorted((str(path), path.stat().st_mtime_ns) for path in (tmp_path / "export").rglob("*")) == exported
