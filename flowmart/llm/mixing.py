@@ -3,7 +3,8 @@
 A source's target, divided by its size, is the number of copies each of its documents
 should have on average.  Whole copies are certain; for the rest, documents are ranked
 by their random odds divided by their inclusion odds, and the first ones, up to the
-words still wanted, get one copy more.
+words still wanted, get one copy more.  Short texts have lower inclusion odds, since a
+fragment is worth less to repeat than a text that says something.
 """
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -13,6 +14,9 @@ from flowmart.llm.storage import stored
 WEIGHTS = (5, 2, 1)
 BUCKETS = 4096
 
+#: A text of this many words has half the inclusion odds of a very long one.
+SHORT_WORDS = 100
+
 
 def word_count(text: str) -> Column:
     """Runs of characters other than space and tab to carriage return; null has none."""
@@ -55,7 +59,8 @@ def copies(sized: DataFrame, targets: DataFrame, seed: int = 11) -> DataFrame:
         targets.select("source", "source_size", "target", F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("chance")), "targets"
     )
     unit = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_key"), 11) + 0.5) / float(1 << 53)
-    odds = F.when(F.col("chance") > 0, unit / (1 - unit) * (1 - F.col("chance")) / F.col("chance"))
+    inclusion = F.col("chance") / (1 - F.col("chance")) * F.col("size") / (F.col("size") + SHORT_WORDS)
+    odds = F.when((F.col("chance") > 0) & (F.col("size") > 0), unit / (1 - unit) / inclusion)
     same = sized["source"].eqNullSafe(per_source["source"])
     ranked = sized.join(per_source, same).drop(per_source["source"]).withColumn("odds", odds)
     ranked = ranked.withColumn("bucket", F.floor(BUCKETS * F.col("odds") / (1 + F.col("odds"))))
@@ -96,18 +101,29 @@ def copies(sized: DataFrame, targets: DataFrame, seed: int = 11) -> DataFrame:
 def mixture(documents: DataFrame, weights: tuple = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
     """How often each document (doc_id, text, source) goes into the mix, sizes in words.
 
+    A null text has no words and is taken as often as certain copies go.  Repeated rows are
+    drawn one by one.
+
     Returns doc_id, row_key, source, size, source_size, target and copies; the same
     rows always give the same mix.
     """
     sized = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "source", word_count("text").alias("size"))
-    sized = stored(sized, "sizes")
+    sized = stored(sized.withColumn("row", F.monotonically_increasing_id()), "sizes")
+    repeated = stored(sized.groupBy("row_key").agg(F.count("*").alias("n")).where("n > 1"), "repeated_rows")
+    draw = F.when(F.col("n") > 1, F.xxhash64("row_key", "row")).otherwise(F.col("row_key"))
+    drawn = sized.join(repeated, "row_key", "left").select("doc_id", F.col("row_key").alias("given_key"), draw.alias("row_key"), "source", "size")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    return copies(sized, source_targets(sizes, weights, share, most))
+    mix = copies(drawn, source_targets(sizes, weights, share, most))
+    return mix.drop("row_key").withColumnRenamed("given_key", "row_key")
 
 
 def mixed(documents: DataFrame, weights: tuple = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
-    """The documents, each as often as the mix takes it, columns unchanged."""
-    chosen = mixture(documents, weights, share, most).select("row_key", "copies").distinct()
+    """The documents, each as often as the mix takes it, columns unchanged.
+
+    Repeated rows cannot be told apart, so each takes their average, rounded up or down at random.
+    """
+    chosen = mixture(documents, weights, share, most).groupBy("row_key").agg(F.avg("copies").alias("copies"))
     rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
-    repeated = rows.join(stored(chosen, "copies"), "row_key").select(F.explode(F.expr("array_repeat(row, copies)")).alias("row"))
-    return repeated.select("row.*")
+    times = F.floor(F.col("copies") + F.rand(13)).cast("int")
+    repeated = rows.join(stored(chosen, "copies"), "row_key").select("row", times.alias("times"))
+    return repeated.select(F.explode(F.expr("array_repeat(row, times)")).alias("row")).select("row.*")

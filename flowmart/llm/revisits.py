@@ -37,6 +37,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     are not earlier; of several latest ones, the largest record_id counts.  ETags compare
     without their weak mark; dates of last change only where an ETag is missing.
 
+    A revisit without URL or time has no response.
+
     A URL may have any number of records: they are searched day by day, and each day
     gets the last response of the days before from a summary with one row a day.
 
@@ -46,7 +48,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     kept = records.where(F.col("kind").isin("response", "revisit")).select(
         "record_id", "fetched", "kind", "headers", "payload_digest",
-        F.coalesce(canonical_url(F.col("url")), F.lit("")).alias("url_key"),
+        F.nullif(canonical_url(F.col("url")), F.lit("")).alias("url_key"),
         F.to_date("fetched").alias("day"), F.unix_micros(F.col("fetched").cast("timestamp")).alias("at"),
     )
     rank = F.when((F.col("kind") == "response") & F.col("at").isNotNull(), F.struct("at", "record_id"))
@@ -61,7 +63,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     same_day = Window.partitionBy("url_key", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     found = kept.withColumn("own", F.max_by(full, rank).over(same_day)).where("kind = 'revisit'")
-    found = found.join(days, ["url_key", "day"], "left").withColumn("r", F.when(F.col("at").isNotNull(), F.coalesce("own", "carried")))
+    placed = F.col("at").isNotNull() & F.col("url_key").isNotNull()
+    found = found.join(days, ["url_key", "day"], "left").withColumn("r", F.when(placed, F.coalesce("own", "carried")))
 
     def tag(headers: str) -> Column:
         return F.regexp_replace(header(F.col(headers), "etag"), "^W/", "")

@@ -88,18 +88,26 @@ def _lookup(model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(
-    documents: DataFrame, labels: DataFrame, positives: int = 3000, unlabelled: int = 6000, features: int = 500, purity: float = 0.8
+    documents: DataFrame, labels: DataFrame, positives: int = 3000, unlabelled: int = 6000, features: int = 500, purity: float = 0.8,
+    assumed_share: float = 0.1,
 ) -> ToxicityModel:
     """Learns from ``labels`` (doc_id, toxic) outside the held-out fold.
 
     ``positives`` and ``unlabelled`` bound the texts that are read for fitting; the
     unlabelled ones are a sample of all documents whatever their labels say.  The model
     uses up to ``features`` slots of which, by the class prior, ``purity`` or more of the
-    texts that hold them are toxic.  Without any toxic example every text scores 0.
+    texts that hold them are toxic.
+
+    Only labels of given documents count.  Without any toxic one, as for an empty table, every
+    text scores 0.  If all are toxic they do not tell how common toxic texts are, and
+    ``assumed_share`` is taken.
     """
-    known = labels.where(~held_out() & F.col("toxic").isin(0, 1)).agg(F.avg("toxic")).first()[0]
+    known = labels.where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    known = documents.select("doc_id").join(known, "doc_id").agg(F.avg("toxic")).first()[0]
     if not known:
         return ToxicityModel((), (), -30.0)
+    if known == 1:
+        known = assumed_share
     toxic = labelled_sample(documents, labels.where("toxic = 1"), "toxic", positives).select("text", F.lit(1).alias("toxic"))
     order = F.xxhash64(F.lit(5), "doc_id")
     ids = documents.select("doc_id").where(~held_out()).distinct().orderBy(order, "doc_id").limit(unlabelled)
@@ -114,7 +122,7 @@ def fit(
         "slot", ((share_t - share_o) / F.sqrt(share_t / n_toxic + share_o / n_other)).alias("z")
     )
     slots = [row.slot for row in telling.where("z > 4").orderBy(F.desc("z"), "slot").limit(features).collect()]
-    chosen = sample.select("toxic", F.array_intersect("slots", F.array(*map(F.lit, slots))).alias("slots")).toArrow()
+    chosen = sample.select("toxic", F.array_intersect("slots", F.array(*map(F.lit, slots)).cast("array<int>")).alias("slots")).toArrow()
     table = np.zeros((len(chosen), len(slots)), np.float32)
     place = {slot: k for k, slot in enumerate(slots)}
     for row, present in enumerate(chosen["slots"].to_pylist()):

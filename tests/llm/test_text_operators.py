@@ -103,6 +103,34 @@ def test_mixing_reaches_its_targets(spark, prose):
     assert mixing.mixed(docs).count() == mix["copies"].sum() and mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_mixing_draws_repeated_rows_one_by_one(spark, prose):
+    docs = documents(spark, prose, ["a"] * 60)
+    docs = docs.union(docs.where("doc_id = 7").crossJoin(spark.range(40)).drop("id")).union(documents(spark, prose[:30], ["b"] * 30))
+    mix = mixing.mixture(docs).toPandas()
+    taken = (mix["size"] * mix["copies"]).groupby(mix["source"]).sum()
+    assert ((taken - mix.groupby("source")["target"].first()).abs() <= 80).all()
+    assert abs(mixing.mixed(docs).count() - mix["copies"].sum()) < 25
+
+
+def test_mixing_prefers_longer_texts(spark, prose):
+    texts = [text if i % 2 else text[:60] for i, text in enumerate(prose * 20)]
+    mix = mixing.mixture(documents(spark, texts, [["a", "b", "c"][i % 3] for i in range(len(texts))]), share=0.4).toPandas()
+    often = mix.groupby(mix["size"] > 40)["copies"].mean()
+    assert often[True] > 2 * often[False] > 0
+
+
+def test_toxicity_without_useful_labels(spark, prose):
+    docs = documents(spark, [p + (" grumbleface" if i % 4 == 0 else "") for i, p in enumerate(prose * 5)])
+    labels = lambda rows: spark.createDataFrame(rows, "doc_id long, toxic int")
+    scores = lambda model, table: [row[0] for row in table.select(model.score(F.col("text"))).collect()]
+    for useless in ([], [(i, 0) for i in range(300)], [(i + 1000, 1) for i in range(300)]):
+        assert max(scores(toxicity.fit(docs, labels(useless)), docs)) < 0.01
+    found = scores(toxicity.fit(docs, labels([(i, 1) for i in range(0, 300, 4)]), assumed_share=0.25), docs)
+    assert np.mean([(score >= 0.5) == (i % 4 == 0) for i, score in enumerate(found)]) > 0.95
+    assert scores(toxicity.fit(docs, labels([(1, 1), (2, 1)])), docs)
+    assert scores(toxicity.fit(docs.limit(0), labels([(1, 1), (2, 0)])), docs.limit(0)) == []
+
+
 def test_classifiers_tell_held_out_documents(spark, prose):
     # Invented insults and shouting stand for toxic and bad text.
     texts = [p + (" grumbleface" if i % 4 == 0 else "") for i, p in enumerate(prose * 5)]
@@ -202,10 +230,13 @@ def test_revisits_take_the_latest_earlier_response(spark):
         (4, "http://a.org/x?a=2&b=1", day + dt.timedelta(days=2), "revisit", tag('"9"'), None),
         (5, "http://a.org/x?a=2&b=1", day, "revisit", None, None),
         (6, None, None, "revisit", None, None),
+        (7, None, day, "response", tag('"7"'), "p7"),
+        (8, None, day + dt.timedelta(hours=1), "revisit", tag('"7"'), None),
+        (9, None, day + dt.timedelta(days=1), "revisit", tag('"7"'), None),
     ]
     schema = "record_id long, url string, fetched timestamp, kind string, headers array<struct<name: string, value: string>>, payload_digest string"
     found = {r.record_id: r for r in revisits.resolve_revisits(spark.createDataFrame(rows, schema)).collect()}
     assert {i: (r.outcome, r.response_id) for i, r in found.items()} == {
-        3: ("resolved", 2), 4: ("changed", 1), 5: ("no response", None), 6: ("no response", None),
+        3: ("resolved", 2), 4: ("changed", 1), **{i: ("no response", None) for i in (5, 6, 8, 9)},
     }
     assert sorted(map(tuple, found[3].headers)) == [("X-Kept", "1"), ("etag", '"2"')] and found[3].payload_digest == "p2"
