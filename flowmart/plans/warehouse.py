@@ -15,6 +15,10 @@ leaves the previous version in use.  Superseded versions are not removed.
 
 A fold only ever keeps readings newer than all stored ones, so it adds one
 partition to the large tables and neither reads nor rewrites the others.
+
+A correction of stored readings or facts rewrites only the calendar months it
+touches.  It is written beside the table's version (``<table>_revisions``), and
+readers take those months from there.
 """
 
 import datetime as _dt
@@ -22,7 +26,7 @@ import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -47,6 +51,16 @@ def default_root(spark: SparkSession, name: str = "warehouse") -> str:
     return "{0}/flowmart-{1}-{2}".format(base, name, uuid.uuid4().hex[:12])
 
 
+def month_of_ts() -> Column:
+    """First day of the calendar month of ``ts``."""
+    return F.trunc(F.to_date("ts"), "month")
+
+
+def in_months(df: DataFrame, months: DataFrame) -> DataFrame:
+    """Rows whose ``ts`` lies in one of the months, of which a reporting window has few."""
+    return df.join(F.broadcast(months), month_of_ts() == F.col("month_start"), "left_semi")
+
+
 class Warehouse:
     """Parquet tables of the three layers under one root folder."""
 
@@ -80,7 +94,41 @@ class Warehouse:
         return self._current(layer, name) is not None
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self._load(self._current(layer, name))
+        """A table's newest finished version, with its revised months."""
+        table = self._load(self._current(layer, name))
+        finished = self._versions(layer, self._revisions(layer, name), "months/revision=*/_SUCCESS")
+        if not finished:
+            return table
+        folder = self.path(layer, self._revisions(layer, name))
+
+        def revised(part, schema):
+            paths = ["{0}/{1}/{2}".format(folder, part, path.split("/")[-2]) for path in finished]
+            return self.spark.read.schema(schema).option("basePath", "{0}/{1}".format(folder, part)).parquet(*paths)
+
+        months = revised("months", "month_start date, batches array<int>, revision int")
+        newest = months.groupBy("month_start").agg(F.max("revision").alias("revision"), F.max_by("batches", "revision").alias("batches"))
+        replaced = (month_of_ts() == F.col("month_start")) & F.array_contains("batches", F.col("load_batch"))
+        rows = revised("rows", T.StructType([*table.schema, *months.select("month_start", "revision").schema]))
+        rows = rows.join(F.broadcast(newest.drop("batches")), ["month_start", "revision"], "left_semi")
+        return table.join(F.broadcast(newest), replaced, "left_anti").unionByName(rows.select(*table.columns))
+
+    def _revisions(self, layer: str, name: str) -> str:
+        """Where the current version's revisions are; a new version starts without any."""
+        return "{0}_revisions/{1}".format(name, self._current(layer, name).rsplit("/", 1)[1])
+
+    def revise(self, df: DataFrame, layer: str, name: str, months: DataFrame, batches: list) -> None:
+        """Store ``df`` as the new content of whole calendar months of a table partitioned by ``load_batch``.
+
+        It takes the place of the months' rows from ``batches``; batches that arrive later
+        add to it.  Readers see all of it once it is finished, and nothing before.
+        """
+        place = self._revisions(layer, name)
+        begun = self._versions(layer, place, "rows/revision=*")
+        number = int(begun[-1].rsplit("=", 1)[1]) + 1 if begun else 1
+        target = lambda part: "{0}/{1}/revision={2:09d}".format(self.path(layer, place), part, number)
+        rows = df.withColumn("month_start", month_of_ts()).hint("rebalance", F.col("month_start"))
+        rows.write.partitionBy("month_start").parquet(target("rows"))
+        months.select("month_start", F.lit(batches).cast("array<int>").alias("batches")).write.parquet(target("months"))
 
     def _load(self, version: str, part: str = "") -> DataFrame:
         """A version, or one partition of it.  Its columns never change, so files are asked for them once."""
@@ -230,7 +278,7 @@ def _side_by_side(*steps) -> list:
         return [done.result() for done in [pool.submit(step) for step in steps]]
 
 
-def _upsert_cleaned(warehouse: Warehouse, name: str, cleaned: DataFrame, key: str, run_ts) -> DataFrame:
+def upsert_cleaned(warehouse: Warehouse, name: str, cleaned: DataFrame, key: str, run_ts) -> DataFrame:
     """Upsert a small cleaned table, stamping and writing only where rows differ."""
     if not warehouse.exists("ods", name):
         return warehouse.replace(clean.stamp_audit_columns(cleaned, run_ts), "ods", name)
@@ -263,6 +311,34 @@ def _upsert_dimension(warehouse: Warehouse, name: str, members: DataFrame, key:
     return warehouse.replace(merged, "mart", name)
 
 
+def publish_dimension(
+    warehouse: Warehouse, run_ts, name: str, members: DataFrame, key: str, id_col: str, bounded: bool = True
+) -> DataFrame:
+    """Upsert a dimension's members, if any are given, and record the run; returns the stored dimension."""
+    stored = warehouse.read("mart", name) if members is None else _upsert_dimension(warehouse, name, members, key, id_col, bounded)
+    warehouse.record_run(name, run_ts)
+    return stored
+
+
+def publish_stations(
+    warehouse: Warehouse, run_ts, known: DataFrame, unseen: DataFrame, every: bool, districts, dim_district, tolerance, cell
+) -> DataFrame:
+    """Assign counters with an unseen position, or every counter, anew over all their positions.
+
+    The positions are stored after the dimension, so that an interrupted run
+    finds them unseen again.
+    """
+    positions = known.unionByName(unseen)
+    affected = positions if every else positions.join(unseen.select("station").distinct(), "station", "left_semi")
+    nearest = mart.nearest_district_per_station(mart.station_district_candidates(affected, districts, tolerance, cell))
+    members = nearest.join(dim_district.select("district", "district_id"), "district", "left").select(*POSITION, "district_id")
+    # The spatial join runs once, though several steps below read its result.
+    checkpoint_dir(warehouse.spark)
+    dim_station = publish_dimension(warehouse, run_ts, "dim_station", members.checkpoint(), "station", "station_id", False)
+    warehouse.replace(positions, "mart", "station_positions")
+    return dim_station
+
+
 def _batch_state(warehouse: Warehouse, load_batch: int):
     """From the batch log: whether a batch is applied, the newest reading of all others, the last feeds."""
     if not warehouse.exists("mart", "batch_log"):
@@ -326,9 +402,9 @@ def incremental_refresh(
     )
     new_weather, new_districts = marks[0] != feeds[0], marks[1] != feeds[1]
     if new_weather:
-        weather = _upsert_cleaned(warehouse, "weather", clean.clean_weather(raw_weather)[0], "ts", run_ts)
+        weather = upsert_cleaned(warehouse, "weather", clean.clean_weather(raw_weather)[0], "ts", run_ts)
     if new_districts:
-        _upsert_cleaned(warehouse, "districts", clean.clean_districts(raw_districts), "district", run_ts)
+        upsert_cleaned(warehouse, "districts", clean.clean_districts(raw_districts), "district", run_ts)
 
     # Mart.  Rows stamped by this run count as changed even if an interrupted
     # attempt with the same run time has recorded the table.
@@ -336,11 +412,7 @@ def incremental_refresh(
         since = F.least(warehouse.ledger_time(table), F.lit(run_ts) - F.expr("INTERVAL 1 MICROSECOND"))
         return changed_since(df, since).drop("insert_time", "update_time")
 
-    def publish(name, members, key, id_col, bounded):
-        stored = warehouse.read("mart", name) if members is None else _upsert_dimension(warehouse, name, members, key, id_col, bounded)
-        warehouse.record_run(name, run_ts)
-        return stored
-
+    publish = lambda *args: publish_dimension(warehouse, run_ts, *args)
     found = stations.select(*POSITION).distinct()
     known = warehouse.read("mart", "station_positions") if warehouse.exists("mart", "station_positions") else found.limit(0)
     unseen = found.subtract(known)
@@ -359,22 +431,10 @@ def incremental_refresh(
         )
     dim_district = publish("dim_district", members, "district", "district_id", False)
 
-    # A counter with a new position is assigned anew over all its positions,
-    # and every counter when an outline has changed.  The positions are stored
-    # after the dimension, so that an interrupted fold finds them new again.
-    members = None
-    moved = new_districts or not same_positions
-    if moved:
-        positions = known.unionByName(unseen)
-        affected = positions if new_districts else positions.join(unseen.select("station").distinct(), "station", "left_semi")
-        nearest = mart.nearest_district_per_station(mart.station_district_candidates(affected, districts, tolerance, cell))
-        members = nearest.join(dim_district.select("district", "district_id"), "district", "left").select(*POSITION, "district_id")
-        # The spatial join runs once, though several steps below read its result.
-        checkpoint_dir(warehouse.spark)
-        members = members.checkpoint()
-    dim_station = publish("dim_station", members, "station", "station_id", False)
-    if moved:
-        warehouse.replace(positions, "mart", "station_positions")
+    if new_districts or not same_positions:
+        dim_station = publish_stations(warehouse, run_ts, known, unseen, new_districts, districts, dim_district, tolerance, cell)
+    else:
+        dim_station = publish("dim_station", None, "station", "station_id", False)
 
     add(mart.fact_from_readings(readings, dim_date, dim_hour, dim_station, dim_weather), "mart", "fact_reading")
     warehouse.record_run("fact_reading", run_ts)
