@@ -151,6 +151,19 @@ def test_district_totals_follow_replaced_readings(spark, feed, tmp_path):
     assert {(r.hour_start, r.district): r.n_rows for r in totals.read().collect()} == {k: v[3] for k, v in expected(7).items()}
 
 
+def test_district_totals_list_only_the_months_delivered(spark, tmp_path):
+    totals = DistrictTotals(spark, str(tmp_path / "totals"))
+    stations = spark.createDataFrame([("a", "Nord")], "station string, district string")
+    # Made-up readings, one batch for each month.
+    for batch in (1, 2, 3):
+        row = ("2024-0{0}-05T10:00:00+01:00".format(batch), "a", 1, 1, 2, None, batch)
+        totals._add(spark.createDataFrame([row], COUNTER_READINGS_SCHEMA), batch, stations)
+    earlier = totals._earlier(spark.createDataFrame([(202402,), (202404,)], "month int"), 4)
+    files = earlier.inputFiles()
+    assert files and all("month=202402" in path for path in files)
+    assert totals.read().count() == 3
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Europe/Rome", "America/New_York"])
 def test_clock_arithmetic_ignores_the_session_time_zone(spark, zone):
     before = spark.conf.get("spark.sql.session.timeZone")
