@@ -106,6 +106,20 @@ def test_a_fold_stopped_at_every_write_ends_as_if_undisturbed(spark, small_folde
         assert rows[0] == rows[1], name
 
 
+def test_members_are_numbered_after_a_first_batch_outside_the_window(spark, small_folder, tmp_path):
+    raw = RawTables(small_folder)
+    schema = "data string, colonnina string, direzione_centro bigint, direzione_periferia bigint, totale bigint, geo_point_2d string, load_batch int"
+    # Made-up readings: nothing of the first batch lies in the reporting window.
+    rows = [(_text(ts), "a", 1, 1, 2, "44.49, 11.34", batch) for ts, batch in ((T(2030, 1, 1), 1), (T(2024, 1, 1, 5), 2))]
+    readings = spark.createDataFrame(rows, schema)
+    weather = raw.weather(spark).where("time >= '2024-01-01' and time < '2024-01-02'")
+    store = warehouse.Warehouse(spark, str(tmp_path / "store"))
+    for batch in (1, 2):
+        warehouse.incremental_refresh(store, readings.where(F.col("load_batch") == batch), weather, raw.districts(spark), batch, T(2026, 1, batch))
+    fact = store.read("mart", "fact_reading").select("date_id", "hour_id", "station_id").collect()
+    assert [tuple(row) for row in fact] == [(1, 1, 1)]
+
+
 def test_a_failed_replacement_leaves_the_earlier_table(spark, tmp_path):
     store = warehouse.Warehouse(spark, str(tmp_path))
     store.replace(spark.range(3), "ods", "numbers")
