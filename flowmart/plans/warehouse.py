@@ -139,14 +139,17 @@ class Warehouse:
         self._schemas[version] = found.schema
         return found
 
-    def replace(self, df: DataFrame, layer: str, name: str, partition_by=None) -> DataFrame:
+    def replace(self, df: DataFrame, layer: str, name: str, partition_by=None, gathered: bool = False) -> DataFrame:
         """Write a table whole as its next version and return it as stored.
 
         Partitions are dealt out by size, so that their files follow the data
-        and not the number of tasks.
+        and not the number of tasks.  That moves every row; rows of which each
+        task holds few partitions anyway are ``gathered`` and written where they are.
         """
         version = self._next(layer, name)
-        if partition_by:
+        if partition_by and gathered:
+            df.write.partitionBy(*partition_by).parquet(version)
+        elif partition_by:
             df.hint("rebalance", *[F.col(c) for c in partition_by]).write.partitionBy(*partition_by).parquet(version)
         else:
             df.write.parquet(version)
@@ -224,18 +227,22 @@ def full_refresh(
     b = mart.WarehouseBuild(raw_readings, raw_weather, raw_districts, **build_options)
     counts = []
 
-    readings = warehouse.replace(clean.stamp_audit_columns(b.readings, run_ts), "ods", "readings", ["load_batch"])
+    # Readings arrive soon after their time, so a stretch of time holds few batches.  Dealt out by time,
+    # the large tables are moved once: to replace earlier deliveries and to be written by batch.
+    by_time = lambda df: df.repartitionByRange("ts")
+    readings = clean.stamp_audit_columns(clean.keep_latest_batch(by_time(b.parsed)), run_ts)
+    readings = warehouse.replace(readings, "ods", "readings", ["load_batch"], gathered=True)
     warehouse.replace(b.weather_conflicts, "quarantine", "weather_conflicts")
     weather = warehouse.replace(clean.stamp_audit_columns(b.weather, run_ts), "ods", "weather")
     delivered = clean.station_positions(raw_readings, b.start, b.end)
-    stations = delivered.groupBy("station", "lat", "lon", "ts").agg(F.max("load_batch").alias("load_batch"))
-    stations = warehouse.replace(clean.stamp_audit_columns(stations, run_ts), "ods", "stations", ["load_batch"])
+    stations = by_time(delivered).groupBy("station", "lat", "lon", "ts").agg(F.max("load_batch").alias("load_batch"))
+    stations = warehouse.replace(clean.stamp_audit_columns(stations, run_ts), "ods", "stations", ["load_batch"], gathered=True)
     districts = warehouse.replace(clean.stamp_audit_columns(b.districts, run_ts), "ods", "districts")
     for name, table in [("readings", readings), ("weather", weather), ("stations", stations), ("districts", districts)]:
         counts.append((name, table))
 
-    def publish(name, df, partition_by=None):
-        stored = warehouse.replace(df, "mart", name, partition_by)
+    def publish(name, df, **placing):
+        stored = warehouse.replace(df, "mart", name, **placing)
         warehouse.record_run(name, run_ts)
         counts.append((name, stored))
         return stored
@@ -247,7 +254,9 @@ def full_refresh(
     positions = warehouse.replace(stations.select(*POSITION).distinct(), "mart", "station_positions")
     candidates = mart.station_district_candidates(positions, districts, b.tolerance, b.cell)
     dim_station = publish("dim_station", mart.build_dim_station(mart.nearest_district_per_station(candidates), dim_district))
-    publish("fact_reading", mart.fact_from_readings(readings, dim_date, dim_hour, dim_station, dim_weather), ["load_batch"])
+    # The stored readings are read batch by batch, and joining small dimensions leaves them where they are.
+    facts = mart.fact_from_readings(readings, dim_date, dim_hour, dim_station, dim_weather)
+    publish("fact_reading", facts, partition_by=["load_batch"], gathered=True)
     log = b.parsed.groupBy("load_batch").agg(F.max("ts").alias("newest_ts")).withColumns(
         {
             "run_ts": F.lit(run_ts),

@@ -85,3 +85,10 @@ def test_a_mart_with_faults_is_not_exported(spark, sources, tmp_path):
             export_if_valid(warehouse, export)
         warehouse.replace(earlier, "mart", name)
     assert sorted((str(path), path.stat().st_mtime_ns) for path in (tmp_path / "export").rglob("*")) == exported
+
+
+def test_gathered_rows_are_written_by_the_tasks_that_hold_them(spark, tmp_path):
+    rows = spark.range(0, 100, 1, 4).select("id", F.floor(F.col("id") / 50).cast("int").alias("load_batch"))
+    stored = Warehouse(spark, str(tmp_path)).replace(rows, "ods", "numbers", ["load_batch"], gathered=True)
+    assert len(stored.inputFiles()) == 4
+    assert sorted(map(tuple, stored.select("id", "load_batch").collect())) == [(n, n // 50) for n in range(100)]
