@@ -13,20 +13,24 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from flowmart.llm.storage import stored
+from flowmart.llm.words import blocks, text_bytes
 
 CAPACITY = 2048
 END_OF_DOCUMENT = b"\0\0\0\0"
-REMEMBERED_WORDS = 300_000
+#: Words kept between blocks of texts, and the size of a block: the larger, the more often a word repeats in it.
+REMEMBERED_WORDS, ENCODED_BYTES = 300_000, 4 << 20
 
 #: Byte-level vocabularies write each byte as one visible character: itself, or the next from 256 on.
 _VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_SYMBOLS = {byte: 256 + k for k, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
+SPACE_SYMBOL = chr(BYTE_SYMBOLS[ord(" ")])
 
 
 class WordEncoder:
@@ -43,23 +47,37 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.split(" ") for text in texts]
-        heads = self._ids([words.pop(0) for words in split])
-        self._learn(set().union(*split).difference(self.known))
-        known, out = self.known, []
-        for text, head, words in zip(texts, heads, split):
-            try:
-                if text[: text.find(" ")][-1:].isspace() and words:
-                    raise KeyError
-                out.append(head + b"".join(map(known.__getitem__, words)))
-            except KeyError:
-                out.append(self._ids([text])[0])
-        if len(known) > 1.5 * REMEMBERED_WORDS:
-            self.known = dict(islice(known.items(), REMEMBERED_WORDS))
-        return out
-
-    def _learn(self, words: set[str]) -> None:
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text; Arrow splits the texts, tells their words apart and joins the ids."""
+        parts = pc.split_pattern(texts, " ")
+        sizes = pc.list_value_length(parts).to_numpy()
+        first, words = np.cumsum(sizes) - sizes, parts.flatten()
+        later = np.ones(len(words), bool)
+        later[first] = False
+        coded = words.filter(pa.array(later)).dictionary_encode()
+        different, place = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        self._learn([word for word in different if word not in self.known])
+        ids = [self.known.get(word) for word in different]
+        owner = np.repeat(np.arange(len(texts), dtype=np.int32), sizes - 1)
+        whole = np.zeros(len(texts), bool)
+        whole[owner[np.array([known is None for known in ids], bool)[place]]] = True
+        heads = words.take(pa.array(first)).to_pylist()
+        for k, head in enumerate(heads):
+            whole[k] |= sizes[k] > 1 and head[-1:].isspace()
+            if whole[k]:
+                heads[k] = texts[k].as_py()
+        # What stands at each word: its ids, nothing where the text is encoded whole, or the ids of a text's head.
+        entries = pa.array([known or b"" for known in ids] + [b""] + self._ids(heads), pa.large_binary())
+        entry = np.empty(len(words), np.int32)
+        entry[later] = np.where(whole[owner], len(ids), place)
+        entry[first] = np.arange(len(ids) + 1, len(entries))
+        _, offsets, data = entries.take(pa.array(entry)).buffers()
+        edges = np.frombuffer(offsets, np.int64)[np.append(first, len(words))]
+        if len(self.known) > 1.5 * REMEMBERED_WORDS:
+            self.known = dict(islice(self.known.items(), REMEMBERED_WORDS))
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(edges), data])
+
+    def _learn(self, words: list[str]) -> None:
         """Encodes words without white space at an end; a last mark after a letter or digit is always apart."""
         words = [word for word in words if word and not word[0].isspace() and not word[-1].isspace()]
         marked = {word for word in words if len(word) > 1 and word[-1] in ".,;:!?" and word[-2].isalnum()}
@@ -73,7 +91,10 @@ class WordEncoder:
 
     def _letter_ids(self, word: str) -> bytes:
         """Ids of a space and a word of letters only, which the vocabulary never splits before merging."""
-        symbols = (" " + word).encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        if word.isascii():
+            symbols = SPACE_SYMBOL + word
+        else:
+            symbols = (" " + word).encode().decode("latin-1").translate(BYTE_SYMBOLS)
         return array("I", [token.id for token in self.model.tokenize(symbols)]).tobytes()
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -96,11 +117,9 @@ def token_ids(text: Column, vocabulary_file: str, spark) -> Column:
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(vocabulary.value)
-        out: list[bytes] = []
-        for first in range(0, len(texts), 500):
-            out += encoder.encode([t or "" for t in texts.slice(first, 500).to_pylist()])
-        return pa.array(out, pa.binary())
+        encoder, texts = _encoder(vocabulary.value), texts.fill_null("")
+        parts = blocks(text_bytes(texts)[1], ENCODED_BYTES)
+        return pa.concat_arrays([pa.array([], pa.binary()), *(encoder.encode(texts[a:b]).cast(pa.binary()) for a, b in parts)])
 
     return encode(text)
 

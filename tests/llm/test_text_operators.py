@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +47,15 @@ def test_packing_places_every_token_once(spark, prose):
     assert placed.groupby("sequence_id")["length"].sum().max() <= 256 and len(placed) == len(pieces)
 
 
+def test_words_are_joined_as_the_tokenizer_reads_whole_texts():
+    """Blocks of texts are encoded by their different words, each once, however often it occurs."""
+    encoder = packing.WordEncoder(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read())
+    texts = ["", " ", "a", " a", "a ", "a  b", "a\n b", "a \nb c", "x y  z", "é è, ok. Ünï", "<|endoftext|> b", "a\u3000 b", "a.b, c;;"]
+    expected = [np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert encoder.encode(pa.array(texts)).to_pylist() == expected
+    assert encoder.encode(pa.array(texts)[3:9]).to_pylist() == expected[3:9]
+
+
 def test_exact_duplicates_and_spill_files(spark, prose):
     texts = [None, "", " \n", "a b", "a b ", "ab", prose[0], prose[0].replace(" ", "\n"), *prose]
     found = exact_duplicates.duplicate_groups(documents(spark, texts)).toPandas().set_index("doc_id")
