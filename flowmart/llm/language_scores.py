@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
@@ -21,6 +22,8 @@ from flowmart.llm.words import blocks, mix, text_bytes, word_edges, word_hashes
 
 #: Words of a chunk of documents, about; as many chunks as parts, and not too few to share the work.
 CHUNK_WORDS, FEWEST_PARTS = 1 << 21, 64
+#: Words scored at a time, about; a longer text stands alone.
+SCORED_WORDS = 1 << 16
 _NEXT = np.uint64(0xA0761D6478BD642F)
 _LEAD = np.uint64(0xE7037ED1A0B428DB)
 
@@ -65,6 +68,20 @@ def vocabulary(documents: DataFrame, target: DataFrame) -> tuple[int, int, int]:
     return tuple(n or 0 for n in words.agg(F.count("*"), F.sum("n"), F.sum("wanted")).first())
 
 
+def _first_ones(ordered: np.ndarray) -> np.ndarray:
+    """Whether each of some sorted values differs from the one before it."""
+    return np.concatenate((np.ones(len(ordered[:1]), bool), ordered[1:] != ordered[:-1]))
+
+
+def _places(values: np.ndarray) -> np.ndarray:
+    """The place of each value among the different ones in order, in a fraction of the memory of ``np.unique``."""
+    order = np.argsort(values)
+    first = _first_ones(values[order])
+    place = np.empty(len(values), np.int32)
+    place[order] = np.cumsum(first, dtype=np.int32) - np.int32(1)
+    return place
+
+
 def _packed(values: np.ndarray) -> bytes:
     """The first bytes of all values, then the second ones and so on: sorted or small values compress well so."""
     return values.view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -76,7 +93,10 @@ def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
 
 def _counted(texts: pa.Array, chunk: int | None, parts: int) -> pa.Table:
     """The different grams of ``texts`` with their counts, a row for each part that has any."""
-    grams, n = np.unique(word_grams(texts)[0], return_counts=True)
+    grams = word_grams(texts)[0].ravel()
+    grams.sort()
+    first = np.flatnonzero(_first_ones(grams))
+    grams, n = grams[first], np.diff(first, append=len(grams))
     edges = np.searchsorted(grams, np.array([(k << 64) // parts for k in range(parts)], np.uint64))
     edges = np.append(edges, len(grams)).tolist()
     some = [(k, a, b) for k, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
@@ -90,11 +110,10 @@ def _counted(texts: pa.Array, chunk: int | None, parts: int) -> pa.Table:
 
 def _summed(table: pa.Table) -> pa.Table:
     """Answers each chunk with how often its grams of one part occur in the target and in all documents."""
-    grams, n = _unpacked(table["grams"], np.uint64), _unpacked(table["n"], np.int64)
-    chunks, edges = table["chunk"].to_pylist(), np.cumsum([0, *map(len, grams)])
-    place = np.unique(np.concatenate(grams), return_inverse=True)[1]
+    chunks, edges = table["chunk"].to_pylist(), np.cumsum([0, *pc.binary_length(table["grams"]).to_pylist()]) // 8
+    place = _places(np.concatenate(_unpacked(table["grams"], np.uint64)))
     wanted = np.repeat([chunk is None for chunk in chunks], np.diff(edges))
-    n = np.concatenate(n)
+    n = np.concatenate(_unpacked(table["n"], np.int64))
     near, far = (np.bincount(place, n * own).astype(np.int64)[place] for own in (wanted, ~wanted))
     some = [(k, edges[k], edges[k + 1]) for k, chunk in enumerate(chunks) if chunk is not None]
     return pa.table({
@@ -133,17 +152,18 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame) -> DataFra
 
     def score(table: pa.Table, sums: pa.Table) -> pa.Table:
         grams, size = word_grams(table["text"].combine_chunks())
-        owner = np.repeat(np.arange(len(size)), size)
-        found, place = np.unique(grams, return_inverse=True)
-        place = place.reshape(grams.shape)
-        _, own, n = np.unique(owner * len(found) + place, return_inverse=True, return_counts=True)
+        place = _places(grams.ravel()).reshape(grams.shape)
+        del grams
         sums = sums.sort_by("part")
-        near, far = (np.concatenate([np.zeros(0, np.int64), *_unpacked(sums[name], np.int64)])[place] for name in ("near", "far"))
-        far -= n[own].reshape(place.shape)
-        close = losses(*near, target_words, different)
-        general = losses(*far, all_words - size[owner], different, scale)
-        some = np.maximum(size, 1)
-        means = [np.bincount(owner, loss, len(size)) / some for loss in (close, general)]
+        near, far = (np.concatenate([np.zeros(0, np.int64), *_unpacked(sums[name], np.int64)]) for name in ("near", "far"))
+        edges, means = np.cumsum([0, *size]), np.zeros((2, len(size)))
+        for a, b in blocks(edges, SCORED_WORDS):
+            some, here = size[a:b], place[:, edges[a] : edges[b]]
+            owner = np.repeat(np.arange(b - a), some)
+            _, own, n = np.unique(owner * len(far) + here, return_inverse=True, return_counts=True)
+            close = losses(*near[here], target_words, different)
+            general = losses(*(far[here] - n[own].reshape(here.shape)), all_words - some[owner], different, scale)
+            means[:, a:b] = [np.bincount(owner, loss, b - a) / np.maximum(some, 1) for loss in (close, general)]
         return pa.table([table["doc_id"], pa.array(size), *map(pa.array, means)], names=["doc_id", "n_words", "target_loss", "general_loss"])
 
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("chunk")

@@ -4,6 +4,7 @@ import datetime as dt
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -207,6 +208,19 @@ def test_language_scores_prefer_the_target(spark, prose):
     assert scores[:30].max() < scores[30:60].min() and scores[60] == scores[61] == 0
 
 
+def test_counting_pairs_takes_little_memory():
+    """Several chunks are counted at a time in one machine's memory; these texts are made up for the test."""
+    texts = pa.array([" ".join(map(str, range(first, first + 1000))) for first in range(0, 200_000, 1000)])
+    tracemalloc.start()
+    counts = language_scores._counted(texts, 3, 1)
+    tracemalloc.reset_peak()
+    before = tracemalloc.get_traced_memory()[0]
+    sums = language_scores._summed(counts)
+    bytes_per_entry = (tracemalloc.get_traced_memory()[1] - before) / (200_000 * 3)
+    tracemalloc.stop()
+    assert sums["chunk"].to_pylist() == [3] and bytes_per_entry < 64
+
+
 def test_language_scores_count_every_word_and_pair(spark, prose):
     rare = [" ".join(f"w{i}" for i in range(k, k + 20_000)) for k in range(0, 700_000, 20_000)]
     texts, wanted = [*prose[:20], *rare, "a a b a a", "never seen"], [*prose[10:30], "a b a", None]
