@@ -36,7 +36,7 @@ from flowmart.functions.geometry import boundary_wkt
 from flowmart.operators.keys import SINGLE_TASK_ROWS, preserve_keys
 from flowmart.operators.upsert import changed_since, upsert_by_key
 from flowmart.plans import clean, mart
-from flowmart.session import checkpoint_dir
+from flowmart.session import checkpoint_dir, open_partitions
 
 MART_TABLES = ["dim_date", "dim_hour", "dim_weather", "dim_district", "dim_station", "fact_reading"]
 ODS_TABLES = ["readings", "weather", "stations", "districts"]
@@ -148,7 +148,8 @@ class Warehouse:
         """
         version = self._next(layer, name)
         if partition_by and gathered:
-            df.write.partitionBy(*partition_by).parquet(version)
+            with open_partitions(self.spark):
+                df.write.partitionBy(*partition_by).parquet(version)
         elif partition_by:
             df.hint("rebalance", *[F.col(c) for c in partition_by]).write.partitionBy(*partition_by).parquet(version)
         else:

@@ -1,8 +1,10 @@
 """The counter export as text: columns by name, arrival batch given at landing."""
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from flowmart.sources.raw import MissingColumnError, MissingSourceError, ingest_counter_readings, read_counter_exports, read_counter_readings
+from flowmart.sources.raw import COUNTER_READINGS_SCHEMA, MissingColumnError, MissingSourceError, ingest_counter_readings, read_counter_exports, read_counter_readings
 
 HEADER = ["totale", "data", "colonnina", "direzione_periferia", "direzione_centro", "geo_point_2d"]
 # A made-up reading.
@@ -51,3 +53,15 @@ def test_a_count_that_is_no_number_stops_the_read(spark, tmp_path):
     write(tmp_path / "export.tsv", HEADER, ["many", *ROW[1:]])
     with pytest.raises(Exception, match="(?i)malformed"):
         read_counter_readings(spark, str(tmp_path / "export.tsv"), "tsv", load_batch=7).collect()
+
+
+def test_landing_keeps_the_batches_open_instead_of_sorting(spark, tmp_path):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    in_task = F.udf(lambda _: TaskContext.get().getLocalProperty(setting))
+    # Made-up readings; the counter's name is the setting that its task runs with.
+    rows = spark.createDataFrame([("x", "", k, k, k, None, k % 7) for k in range(100)], COUNTER_READINGS_SCHEMA)
+    ingest_counter_readings(rows.withColumn("colonnina", in_task("data")), str(tmp_path / "landed"))
+    landed = spark.read.parquet(str(tmp_path / "landed")).toPandas()
+    assert sorted(landed["totale"]) == list(range(100)) and (landed["totale"] % 7 == landed["load_batch"]).all()
+    assert all(int(count) > 0 for count in landed["colonnina"]) and spark.conf.get(setting) == before
