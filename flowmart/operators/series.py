@@ -98,20 +98,22 @@ def impute_missing_hours(readings: DataFrame) -> DataFrame:
 
     Missing clock hours get the rounded mean of the counter's observed totals
     at the same hour and day type (null if none) and ``imputed = true``.
+
+    Each reading brings the missing hours up to the counter's next one, so the
+    readings are gone through once and no calendar is built beside them.
     """
     named = readings.where(F.col("station").isNotNull() & on_the_hour())
     observed = named.groupBy("station", "ts").agg(F.sum("total").alias("total"))
-    spans = observed.groupBy("station").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-    grid = spans.select(
-        "station", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("ts")
-    ).where(~is_spring_gap_hour("ts"))
-    keyed = lambda df: df.withColumns({"hour": F.hour("ts"), "day_type": _weekend_type()})
-    typical = keyed(observed).groupBy("station", "hour", "day_type").agg(F.avg("total").alias("typical"))
-    filled = keyed(grid).join(observed, ["station", "ts"], "left_anti").join(typical, ["station", "hour", "day_type"], "left")
-    imputed = filled.select(
-        "station", "ts", F.round("typical").cast("bigint").alias("total"), F.lit(True).alias("imputed")
-    )
-    return observed.select("station", "ts", "total", F.lit(False).alias("imputed")).unionByName(imputed)
+    hour = F.expr("INTERVAL 1 HOUR")
+    following = F.lead("ts").over(Window.partitionBy("station").orderBy("ts"))
+    stretches = observed.select("station", "total", F.col("ts").alias("read_ts"), following.alias("next_ts"))
+    hours = F.when(F.col("next_ts") > F.col("read_ts") + hour, F.sequence("read_ts", F.col("next_ts") - hour, hour)).otherwise(F.array("read_ts"))
+    series = stretches.select("station", "read_ts", "total", F.explode(hours).alias("ts")).withColumn("imputed", F.col("ts") != F.col("read_ts"))
+    series = series.where(~F.col("imputed") | ~is_spring_gap_hour("ts"))
+    alike = Window.partitionBy("station", F.hour("ts"), _weekend_type())
+    typical = F.avg(F.when(~F.col("imputed"), F.col("total"))).over(alike)
+    total = F.when(F.col("imputed"), F.round(typical).cast("bigint")).otherwise(F.col("total"))
+    return series.select("station", "ts", total.alias("total"), "imputed")
 
 
 def rolling_daily_totals(readings: DataFrame, days: int = 7) -> DataFrame:
