@@ -78,8 +78,12 @@ def batch_quality(raw: DataFrame, start=config.WINDOW_START, end=config.WINDOW_E
 
 
 def exact_duplicate_readings(raw: DataFrame) -> DataFrame:
-    """Raw rows delivered two or more times, identical in every column."""
-    return raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") >= 2)
+    """Raw rows delivered two or more times, identical in every column.
+
+    Hardly any row repeats, so counting before equal rows are brought together
+    would only fill the tasks' memory.
+    """
+    return raw.repartition(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") >= 2)
 
 
 def ambiguous_clock_readings(raw: DataFrame, start=config.WINDOW_START, end=config.WINDOW_END) -> DataFrame:

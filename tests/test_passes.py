@@ -49,3 +49,13 @@ def test_missing_hours_are_filled_in_one_pass(counted, readings):
     assert sorted(own) == [dt.datetime(2025, 3, 27, h) for h in (6, 7, 8)]
     alike = [r.total for r in given if r.station == "a" and r.hour == 7 and r.date.weekday() < 5]
     assert own[dt.datetime(2025, 3, 27, 7)][0] == int(sum(alike) / len(alike) + 0.5)
+
+
+def test_repeated_rows_are_counted_where_they_meet(spark):
+    row = ("2025-01-02T08:00:00+01:00", "Alba", 1, 2, 3, None, 1)
+    raw = spark.createDataFrame([row, row, (*row[:6], 2)], COUNTER_READINGS_SCHEMA)
+    found = quality.exact_duplicate_readings(raw)
+    assert [tuple(r) for r in found.collect()] == [(*row, 2)]
+    # Nothing is counted below the exchange, where hardly any rows are equal.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange hashpartitioning") > plan.rindex("HashAggregate")
