@@ -51,6 +51,14 @@ def test_missing_hours_are_filled_in_one_pass(counted, readings):
     assert own[dt.datetime(2025, 3, 27, 7)][0] == int(sum(alike) / len(alike) + 0.5)
 
 
+def test_forecasts_read_the_history_once(spark, counted, readings):
+    through, read = counted
+    weather = spark.createDataFrame([(dt.datetime(2025, 3, 27), 61)], "ts timestamp_ntz, weather_code int")
+    found = analytics.hourly_demand_forecast(through(readings), weather).where("station = 'a'").collect()
+    assert read.value == readings.count()
+    assert sorted(r.hour for r in found) == list(range(24)) and {r.forecast_date for r in found} == {dt.date(2025, 4, 5)}
+
+
 def test_repeated_rows_are_counted_where_they_meet(spark):
     row = ("2025-01-02T08:00:00+01:00", "Alba", 1, 2, 3, None, 1)
     raw = spark.createDataFrame([row, row, (*row[:6], 2)], COUNTER_READINGS_SCHEMA)
