@@ -59,6 +59,13 @@ def test_forecasts_read_the_history_once(spark, counted, readings):
     assert sorted(r.hour for r in found) == list(range(24)) and {r.forecast_date for r in found} == {dt.date(2025, 4, 5)}
 
 
+def test_backtest_deals_out_the_hours_by_counter_once(spark, readings):
+    weather = spark.createDataFrame([(dt.datetime(2025, 3, 27), 61)], "ts timestamp_ntz, weather_code int")
+    plan = analytics.forecast_backtest(readings, weather)._jdf.queryExecution().executedPlan().toString()
+    # Once by counter and time, once by counter.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_repeated_rows_are_counted_where_they_meet(spark):
     row = ("2025-01-02T08:00:00+01:00", "Alba", 1, 2, 3, None, 1)
     raw = spark.createDataFrame([row, row, (*row[:6], 2)], COUNTER_READINGS_SCHEMA)
