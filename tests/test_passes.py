@@ -51,6 +51,14 @@ def test_missing_hours_are_filled_in_one_pass(counted, readings):
     assert own[dt.datetime(2025, 3, 27, 7)][0] == int(sum(alike) / len(alike) + 0.5)
 
 
+def test_profiles_are_clustered_from_one_pass(spark, counted):
+    through, read = counted
+    rows = [r for k in range(5) for r in hours(str(k), dt.datetime(2025, 3, 3), [(h * (k + 1)) % 24 for h in range(24)])]
+    star = spark.createDataFrame(rows, SCHEMA)
+    assert analytics.station_profile_clusters(through(star)).count() == 5
+    assert read.value == star.count()
+
+
 def test_forecasts_read_the_history_once(spark, counted, readings):
     through, read = counted
     weather = spark.createDataFrame([(dt.datetime(2025, 3, 27), 61)], "ts timestamp_ntz, weather_code int")
