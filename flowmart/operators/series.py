@@ -137,7 +137,8 @@ def anomaly_flags(readings: DataFrame, threshold: float = 5.0) -> DataFrame:
     The usual level is the median of the counter's hourly sums at the same
     hour and day type; the spread is the median absolute deviation (MAD).
     Exact medians keep a value-to-frequency map per group, which stays small
-    because counts take few distinct values.
+    because counts take few distinct values.  Median and deviation are taken where
+    the group's rows already are, so the readings are gone through once.
     """
     sums = (
         readings.where(F.col("station").isNotNull() & F.col("total").isNotNull())
@@ -145,11 +146,10 @@ def anomaly_flags(readings: DataFrame, threshold: float = 5.0) -> DataFrame:
         .agg(F.sum("total").alias("total"))
         .withColumns({"hour": F.hour("ts"), "day_type": _weekend_type()})
     )
-    keys = ["station", "hour", "day_type"]
-    med = sums.groupBy(*keys).agg(F.median("total").alias("med"))
-    dev = sums.join(med, keys).withColumn("dev", F.abs(F.col("total") - F.col("med")))
-    mad = dev.groupBy(*keys).agg(F.median("dev").alias("mad"))
-    scored = dev.join(mad, keys).withColumn("score", F.when(F.col("mad") != 0, F.col("dev") / F.col("mad")))
+    alike = Window.partitionBy("station", "hour", "day_type")
+    levelled = sums.withColumn("med", F.median("total").over(alike))
+    dev = levelled.withColumn("dev", F.abs(F.col("total") - F.col("med")))
+    scored = dev.withColumn("mad", F.median("dev").over(alike)).withColumn("score", F.when(F.col("mad") != 0, F.col("dev") / F.col("mad")))
     flagged = F.when(F.col("mad") == 0, F.col("total") != F.col("med")).otherwise(F.col("score") > threshold)
     return scored.select(
         "station",

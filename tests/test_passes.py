@@ -51,6 +51,15 @@ def test_missing_hours_are_filled_in_one_pass(counted, readings):
     assert own[dt.datetime(2025, 3, 27, 7)][0] == int(sum(alike) / len(alike) + 0.5)
 
 
+def test_usual_levels_are_found_in_one_pass(counted, readings):
+    through, read = counted
+    found = series.anomaly_flags(through(readings)).where("station = 'a' AND hour(ts) = 12 AND weekday(ts) < 5").orderBy("ts").collect()
+    assert read.value == readings.count()
+    totals = [r.total for r in found]
+    middle = sorted(totals)[len(totals) // 2] if len(totals) % 2 else sum(sorted(totals)[len(totals) // 2 - 1 : len(totals) // 2 + 1]) / 2
+    assert {r.med for r in found} == {middle}
+
+
 def test_profiles_are_clustered_from_one_pass(spark, counted):
     through, read = counted
     rows = [r for k in range(5) for r in hours(str(k), dt.datetime(2025, 3, 3), [(h * (k + 1)) % 24 for h in range(24)])]
