@@ -60,6 +60,23 @@ def test_usual_levels_are_found_in_one_pass(counted, readings):
     assert {r.med for r in found} == {middle}
 
 
+def test_the_weather_model_reads_the_readings_once(spark, counted, readings):
+    through, read = counted
+    sky = F.when(F.pmod("hour", F.lit(5)) == 0, "Rain").otherwise("Clear sky")
+    star = readings.withColumns(
+        {
+            "weather_id": F.lit(1),
+            "temperature": (F.pmod(F.dayofmonth("date") * 7 + F.col("hour"), F.lit(11)) + 5).cast("decimal(10,2)"),
+            "temperature_band": F.lit("mild"),
+            "description": sky,
+            "is_weekend": (F.weekday("date") > 4).cast("int"),
+            "is_holiday": F.lit(0),
+        }
+    )
+    model = analytics.weather_effect_model(through(star)).collect()
+    assert read.value == readings.count() == model[0].n_rows
+
+
 def test_profiles_are_clustered_from_one_pass(spark, counted):
     through, read = counted
     rows = [r for k in range(5) for r in hours(str(k), dt.datetime(2025, 3, 3), [(h * (k + 1)) % 24 for h in range(24)])]
