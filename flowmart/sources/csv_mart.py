@@ -82,16 +82,22 @@ def read_mart_csv(spark, source: str, name: str) -> DataFrame:
 
 
 def compare_reloaded(warehouse, source: str) -> DataFrame:
-    """Rows read back per table and rows with no equal stored row (multiset difference)."""
+    """Rows read back per table and rows with no equal stored row (multiset difference).
+
+    Each side is read once.  Rows are compared once equal ones are together, since hardly
+    any are equal before and counting them there would only fill the tasks' memory.
+    """
     parts = []
     for name in EXPORT_SCHEMAS:
         reloaded = read_mart_csv(warehouse.spark, source, name)
         stored = _stored(warehouse, name)
-        read_rows = reloaded.select(F.lit(1).alias("r"), F.lit(0).alias("m"))
-        bad_rows = reloaded.exceptAll(stored).select(F.lit(0).alias("r"), F.lit(1).alias("m"))
-        counts = read_rows.unionByName(bad_rows).agg(
+        both = reloaded.withColumn("_read", F.lit(True)).unionByName(stored.withColumn("_read", F.lit(False)))
+        alike = both.repartition(*stored.columns).groupBy(*stored.columns).agg(
+            F.count_if("_read").alias("r"), F.count_if(~F.col("_read")).alias("s")
+        )
+        counts = alike.agg(
             F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("n_rows"),
-            F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("n_mismatched"),
+            F.coalesce(F.sum(F.greatest(F.col("r") - F.col("s"), F.lit(0))), F.lit(0)).cast("bigint").alias("n_mismatched"),
         )
         parts.append(counts.select(F.lit(name).alias("table_name"), "n_rows", "n_mismatched"))
     out = parts[0]

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from flowmart.operators import series
 from flowmart.plans import analytics, quality
+from flowmart.plans.warehouse import Warehouse
+from flowmart.sources import csv_mart
 from flowmart.sources.raw import COUNTER_READINGS_SCHEMA
 
 SCHEMA = "station string, ts timestamp_ntz, date date, hour int, total bigint"
@@ -108,3 +110,19 @@ def test_repeated_rows_are_counted_where_they_meet(spark):
     # Nothing is counted below the exchange, where hardly any rows are equal.
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("Exchange hashpartitioning") > plan.rindex("HashAggregate")
+
+
+def test_exported_rows_are_read_back_once(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for name, schema in csv_mart.EXPORT_SCHEMAS.items():
+        rows = [(1, 2, 3, None, 5, 6, 11)] * 3 + [(1, 2, 4, 9, 0, 0, 0)] if name == "fact_reading" else []
+        warehouse.replace(spark.createDataFrame(rows, schema), "mart", name)
+    csv_mart.export_mart_csv(warehouse, str(tmp_path / "export"))
+    # One of three equal rows and a row that the export does not hold.
+    changed = [(1, 2, 3, None, 5, 6, 11)] * 2 + [(1, 2, 4, 9, 0, 0, 1)]
+    warehouse.replace(spark.createDataFrame(changed, csv_mart.EXPORT_SCHEMAS["fact_reading"]), "mart", "fact_reading")
+    compared = csv_mart.compare_reloaded(warehouse, str(tmp_path / "export"))
+    plan = compared._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan csv") == len(csv_mart.EXPORT_SCHEMAS)
+    found = {r.table_name: (r.n_rows, r.n_mismatched) for r in compared.collect()}
+    assert found.pop("fact_reading") == (4, 2) and set(found.values()) == {(0, 0)}
