@@ -51,7 +51,8 @@ def check_mart(warehouse: Warehouse) -> DataFrame:
     checks = []
     for table, keys in UNIQUE_KEYS.items():
         has_null = reduce(lambda a, b: a | b, [F.col(key).isNull() for key in keys])
-        groups = read(table).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).withColumn("has_null", has_null)
+        # Whole keys hardly repeat: counting them before equal ones are together would only fill the tasks' memory.
+        groups = read(table).repartition(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).withColumn("has_null", has_null)
         checks.append(_summary(groups.withColumn("failed", ~F.col("has_null") & (F.col("n") > 1)), "unique", table, keys))
     for table, key, dimension in LINKS:
         members = read(dimension).select(key, F.lit(True).alias("found")).distinct()

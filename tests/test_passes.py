@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowmart.operators import series
-from flowmart.plans import analytics, quality
+from flowmart.plans import analytics, quality, validation
 from flowmart.plans.warehouse import Warehouse
 from flowmart.sources import csv_mart
 from flowmart.sources.raw import COUNTER_READINGS_SCHEMA
@@ -126,3 +126,11 @@ def test_exported_rows_are_read_back_once(spark, tmp_path):
     assert plan.count("FileScan csv") == len(csv_mart.EXPORT_SCHEMAS)
     found = {r.table_name: (r.n_rows, r.n_mismatched) for r in compared.collect()}
     assert found.pop("fact_reading") == (4, 2) and set(found.values()) == {(0, 0)}
+
+
+def test_whole_keys_are_counted_where_they_meet(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for name, schema in csv_mart.EXPORT_SCHEMAS.items():
+        warehouse.replace(spark.createDataFrame([], schema), "mart", name)
+    plan = validation.check_mart(warehouse)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan and plan.count("REPARTITION_BY_COL") == len(validation.UNIQUE_KEYS)
