@@ -1,5 +1,7 @@
 """The counter export as text: columns by name, arrival batch given at landing."""
 
+import gzip
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -49,6 +51,14 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         assert sorted(map(tuple, spark.read.parquet(target).select(*DECLARED).collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_compressed_exports_are_read_by_their_headers(spark, tmp_path):
+    for batch, header, row in ((1, HEADER, ROW), (2, HEADER[::-1], ROW[::-1])):
+        write(tmp_path / "plain.tsv", header, row)
+        (tmp_path / f"{batch}.tsv.gz").write_bytes(gzip.compress((tmp_path / "plain.tsv").read_bytes()))
+    found = read_counter_exports(spark, {batch: str(tmp_path / f"{batch}.tsv.gz") for batch in (1, 2)})
+    assert sorted(map(tuple, found.collect())) == [(ROW[1], "Ponte", 3, 2, 5, ROW[5], batch) for batch in (1, 2)]
+
+
 def test_a_count_that_is_no_number_stops_the_read(spark, tmp_path):
     write(tmp_path / "export.tsv", HEADER, ["many", *ROW[1:]])
     with pytest.raises(Exception, match="(?i)malformed"):
