@@ -34,14 +34,14 @@ PROBLEM_CODES = [
 ]
 
 
-def reading_problems(start=config.WINDOW_START, end=config.WINDOW_END):
-    """Column: the problem codes of a raw reading, in the fixed order above."""
+def _problem_checks(start, end) -> dict:
+    """By problem code, a column that is true for raw readings with that problem (else false or null)."""
     data = F.col("data")
     ts = clock_time("data")
     good_text = data.rlike(TIME_PATTERN) & ts.isNotNull()
     lat, _ = parse_lat_lon("geo_point_2d")
     counts = [F.col("direzione_centro"), F.col("direzione_periferia"), F.col("totale")]
-    checks = {
+    return {
         "null_time": data.isNull(),
         "bad_time": data.isNotNull() & ~good_text,
         "off_hour": good_text & ((F.minute(ts) != 0) | (F.second(ts) != 0)),
@@ -53,6 +53,11 @@ def reading_problems(start=config.WINDOW_START, end=config.WINDOW_END):
         "negative_count": (counts[0] < 0) | (counts[1] < 0) | (counts[2] < 0),
         "total_mismatch": counts[2] != counts[0] + counts[1],
     }
+
+
+def reading_problems(start=config.WINDOW_START, end=config.WINDOW_END):
+    """Column: the problem codes of a raw reading, in the fixed order above."""
+    checks = _problem_checks(start, end)
     flagged = [F.when(F.coalesce(checks[code], F.lit(False)), F.lit(code)) for code in PROBLEM_CODES]
     return F.filter(F.array(*flagged), lambda x: x.isNotNull())
 
@@ -71,10 +76,9 @@ def quarantine_invalid_readings(raw: DataFrame, start=config.WINDOW_START, end=c
 
 def batch_quality(raw: DataFrame, start=config.WINDOW_START, end=config.WINDOW_END) -> DataFrame:
     """Rows per arrival batch and problem code, plus each batch's row count as 'all'."""
-    tagged = raw.select("load_batch", F.array_prepend(reading_problems(start, end), F.lit("all")).alias("codes"))
-    return tagged.select("load_batch", F.explode("codes").alias("problem")).groupBy("load_batch", "problem").agg(
-        F.count(F.lit(1)).alias("n_rows")
-    )
+    checks = {"all": F.lit(True), **_problem_checks(start, end)}
+    counts = raw.groupBy("load_batch").agg(*[F.count_if(check).alias(code) for code, check in checks.items()])
+    return counts.unpivot("load_batch", list(checks), "problem", "n_rows").where(F.col("n_rows") > 0)
 
 
 def exact_duplicate_readings(raw: DataFrame) -> DataFrame:

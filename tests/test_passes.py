@@ -134,3 +134,27 @@ def test_whole_keys_are_counted_where_they_meet(spark, tmp_path):
         warehouse.replace(spark.createDataFrame([], schema), "mart", name)
     plan = validation.check_mart(warehouse)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_COL" in plan and plan.count("REPARTITION_BY_COL") == len(validation.UNIQUE_KEYS)
+
+
+@pytest.fixture
+def deliveries(spark):
+    """Made-up readings: a corrected hour, a repeated row, rows without counter or time, and several problems."""
+    rows = [
+        ("2025-01-02T08:00:00+01:00", "Alba", 1, 2, 3, "0.5, 0.5", 1),
+        ("2025-01-02T08:00:00+01:00", "Alba", 4, 2, 6, "0.5, 0.5", 2),
+        ("2025-01-02T08:00:00+01:00", "Alba", 4, 2, 6, "0.5, 0.5", 2),
+        ("2024-07-02 09:15:00", None, -1, None, 3, "", 1),
+        (None, "Lago ", 1, 1, 5, None, 2),
+        ("soon", "Lago", 1, 1, 2, "5, 5", 3),
+    ]
+    return spark.createDataFrame(rows, COUNTER_READINGS_SCHEMA)
+
+
+def test_problems_are_counted_without_a_row_for_each(deliveries):
+    counted = quality.batch_quality(deliveries)
+    expected = {(batch, "all"): n for batch, n in ((1, 2), (2, 3), (3, 1))}
+    for row in quality.quarantine_invalid_readings(deliveries)[0].collect():
+        for problem in row.problems:
+            expected[row.load_batch, problem] = expected.get((row.load_batch, problem), 0) + 1
+    assert {(r.load_batch, r.problem): r.n_rows for r in counted.collect()} == expected and len(expected) > 10
+    assert "Generate" not in counted._jdf.queryExecution().executedPlan().toString()
