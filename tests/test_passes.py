@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from flowmart import jobs
 from flowmart.operators import series
-from flowmart.plans import analytics, quality, validation
+from flowmart.plans import analytics, clean, quality, validation
 from flowmart.plans.warehouse import Warehouse
 from flowmart.sources import csv_mart
 from flowmart.sources.raw import COUNTER_READINGS_SCHEMA
@@ -158,3 +159,27 @@ def test_problems_are_counted_without_a_row_for_each(deliveries):
             expected[row.load_batch, problem] = expected.get((row.load_batch, problem), 0) + 1
     assert {(r.load_batch, r.problem): r.n_rows for r in counted.collect()} == expected and len(expected) > 10
     assert "Generate" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_readings_by_time_are_the_latest_ones_moved_without_date_and_hour(deliveries):
+    parsed = clean.parse_readings(deliveries)
+    by_time, usual = clean.keep_latest_by_time(parsed), clean.keep_latest_batch(parsed)
+    assert by_time.columns == usual.columns and sorted(map(repr, by_time.collect())) == sorted(map(repr, usual.collect()))
+    moved = by_time._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
+    assert len(moved) == 2 and " AS date" in moved[0] and " AS date" not in moved[1]
+
+
+def test_the_dashboard_extract_is_stored_where_its_readings_are(spark, small_folder, monkeypatch):
+    plans = []
+    replace = Warehouse.replace
+
+    def noting(warehouse, df, layer, name, partition_by=None, gathered=False):
+        plans.append((df._jdf.queryExecution().executedPlan().toString(), gathered))
+        return replace(warehouse, df, layer, name, partition_by, gathered)
+
+    monkeypatch.setattr(Warehouse, "replace", noting)
+    stored = jobs.build_dashboard_extract_job(spark, small_folder)
+    [(plan, gathered)] = plans
+    # The readings move once, by time.
+    assert gathered and plan.count("Exchange rangepartitioning(ts") == 1 and "Exchange hashpartitioning(ts" not in plan
+    assert stored.count() == jobs.audit_row_counts_job(spark, small_folder).where("table_name = 'fact_reading'").first().n_rows
