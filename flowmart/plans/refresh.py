@@ -34,8 +34,9 @@ def land_source_files(warehouse: Warehouse, sources: SourceFiles) -> dict:
     # Opening the small sources finds wrong headers, which Spark reports only when it reads.
     for source in (weather, districts):
         source.first()
+    # A task reads whole files, each of one batch.
     return {
-        "readings": warehouse.replace(readings, "raw", "readings", ["load_batch"]),
+        "readings": warehouse.replace(readings, "raw", "readings", ["load_batch"], gathered=True),
         "weather": warehouse.replace(weather, "raw", "weather"),
         "districts": warehouse.replace(districts, "raw", "districts"),
     }

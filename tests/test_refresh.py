@@ -3,9 +3,10 @@
 import json
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from flowmart.plans.refresh import SourceFiles, refresh_from_files
+from flowmart.plans.refresh import SourceFiles, land_source_files, refresh_from_files
 from flowmart.plans.validation import InvalidMartError, check_mart, export_if_valid
 from flowmart.plans.warehouse import MART_TABLES, ODS_TABLES, Warehouse
 from flowmart.sources.csv_mart import read_mart_csv
@@ -30,6 +31,19 @@ def sources(tmp_path):
     return SourceFiles({1: one, 2: two}, str(tmp_path / "weather.csv"), str(tmp_path / "districts.json"))
 
 
+def test_landed_files_are_stored_where_they_are_read(spark, sources, tmp_path, monkeypatch):
+    plans = {}
+    write = DataFrameWriter.parquet
+
+    def noting(writer, path, *args, **options):
+        plans[path.split("/")[-2]] = writer._df._jdf.queryExecution().optimizedPlan().toString()
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    landed = land_source_files(Warehouse(spark, str(tmp_path / "warehouse")), sources)
+    assert "Repartition" not in plans["readings"] and landed["readings"].count() == 4
+
+
 def test_refresh_from_source_files(spark, sources, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     export = str(tmp_path / "export")
