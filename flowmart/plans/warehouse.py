@@ -230,13 +230,12 @@ def full_refresh(
 
     # Readings arrive soon after their time, so a stretch of time holds few batches.  Dealt out by time,
     # the large tables are moved once: to replace earlier deliveries and to be written by batch.
-    by_time = lambda df: df.repartitionByRange("ts")
-    readings = clean.stamp_audit_columns(clean.keep_latest_batch(by_time(b.parsed)), run_ts)
+    readings = clean.stamp_audit_columns(clean.keep_latest_by_time(b.parsed), run_ts)
     readings = warehouse.replace(readings, "ods", "readings", ["load_batch"], gathered=True)
     warehouse.replace(b.weather_conflicts, "quarantine", "weather_conflicts")
     weather = warehouse.replace(clean.stamp_audit_columns(b.weather, run_ts), "ods", "weather")
     delivered = clean.station_positions(raw_readings, b.start, b.end)
-    stations = by_time(delivered).groupBy("station", "lat", "lon", "ts").agg(F.max("load_batch").alias("load_batch"))
+    stations = delivered.repartitionByRange("ts").groupBy("station", "lat", "lon", "ts").agg(F.max("load_batch").alias("load_batch"))
     stations = warehouse.replace(clean.stamp_audit_columns(stations, run_ts), "ods", "stations", ["load_batch"], gathered=True)
     districts = warehouse.replace(clean.stamp_audit_columns(b.districts, run_ts), "ods", "districts")
     for name, table in [("readings", readings), ("weather", weather), ("stations", stations), ("districts", districts)]:
